@@ -23,7 +23,7 @@ CANCELLATION_PLACEHOLDERS = ("", "null", "NaN")
 
 # A pickup time is text laid out as yyyy-MM-dd HH:mm:ss, with 'T' allowed
 # in place of the blank.
-PICKUP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PICKUP_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def cleared(col: str | Column, placeholders: Iterable[str]) -> Column:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import loyalty
+from mealmetrics.plans import delivery, delivery_reports, loyalty
+from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
 from mealmetrics.workspace import fresh_folder
@@ -98,3 +99,121 @@ def member_purchase_ranking(spark: SparkSession, root: str) -> DataFrame:
         loyalty.member_purchase_ranking(ledger),
         fresh_folder(spark, "member_purchase_ranking"),
     )
+
+
+# --------------------------------------------------------------------------- delivery
+
+def _items(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.clean_order_items(read_table(spark, root, "customer_orders"))
+
+
+def _deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.clean_deliveries(read_table(spark, root, "runner_orders"))
+
+
+def _names(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "pizza_names")
+
+
+def clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Stage cleaned order items as a snapshot, visible as view ``clean_order_items``."""
+    return stage_temp_table(
+        _items(spark, root), "clean_order_items", fresh_folder(spark, "clean_order_items")
+    )
+
+
+def clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stage cleaned delivery rows as a snapshot, visible as view ``clean_deliveries``."""
+    return stage_temp_table(
+        _deliveries(spark, root), "clean_deliveries", fresh_folder(spark, "clean_deliveries")
+    )
+
+
+def items_ordered(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.items_ordered(_items(spark, root))
+
+
+def unique_orders(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.unique_orders(_items(spark, root))
+
+
+def deliveries_per_runner(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.deliveries_per_runner(_deliveries(spark, root))
+
+
+def delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivered_per_product(
+        _items(spark, root), _deliveries(spark, root), _names(spark, root)
+    )
+
+
+def customer_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.customer_product_counts(_items(spark, root), _names(spark, root))
+
+
+def largest_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.largest_delivered_orders(
+        _items(spark, root), _deliveries(spark, root), _names(spark, root)
+    )
+
+
+def delivered_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivered_change_counts(_items(spark, root), _deliveries(spark, root))
+
+
+def delivered_with_both_changes(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivered_with_both_changes(_items(spark, root), _deliveries(spark, root))
+
+
+def volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.volume_by_hour(_items(spark, root))
+
+
+def volume_by_day_of_month(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.volume_by_day_of_month(_items(spark, root))
+
+
+def volume_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.volume_by_weekday(_items(spark, root))
+
+
+def weekday_hour_volume(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.weekday_hour_volume(_items(spark, root))
+
+
+def order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Write the denormalised order fact table and return the stored rows."""
+    fact = delivery_reports.order_fact(
+        _items(spark, root), _deliveries(spark, root), _names(spark, root)
+    )
+    return write_table(fact, fresh_folder(spark, "order_fact"))
+
+
+def delivery_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.delivery_daily_report(_items(spark, root), _deliveries(spark, root))
+
+
+def runner_daily_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.runner_daily_deliveries(_deliveries(spark, root))
+
+
+def cancellation_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.cancellation_breakdown(_items(spark, root), _deliveries(spark, root))
+
+
+def delivery_customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.delivery_customer_summary(_items(spark, root), _deliveries(spark, root))
+
+
+def product_customisation_counts(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.product_customisation_counts(_items(spark, root), _names(spark, root))
+
+
+def customer_first_orders(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.customer_first_orders(read_table(spark, root, "customer_orders"))
+
+
+def runner_activity(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_reports.runner_activity(
+        _deliveries(spark, root), read_table(spark, root, "runners")
+    )
