@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import delivery, delivery_reports, loyalty
+from mealmetrics.plans import delivery, delivery_reports, diner_reports, integrity, loyalty
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
@@ -217,3 +217,55 @@ def runner_activity(spark: SparkSession, root: str) -> DataFrame:
     return delivery_reports.runner_activity(
         _deliveries(spark, root), read_table(spark, root, "runners")
     )
+
+
+# --------------------------------------------------------------------------- diner reports
+
+def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    return diner_reports.customer_summary(*_diner(spark, root))
+
+
+def member_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return diner_reports.member_conversion(*_diner(spark, root))
+
+
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return diner_reports.daily_sales(*_diner(spark, root))
+
+
+def product_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    sales, menu, _ = _diner(spark, root)
+    return diner_reports.product_daily_sales(sales, menu)
+
+
+def monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    sales, menu, _ = _diner(spark, root)
+    return diner_reports.monthly_spend(sales, menu)
+
+
+def points_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Write the points ledger as a table and return the stored rows."""
+    return write_table(
+        diner_reports.points_ledger(*_diner(spark, root)), fresh_folder(spark, "points_ledger")
+    )
+
+
+def visit_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return diner_reports.visit_streaks(read_table(spark, root, "diner_sales"))
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    sales, menu, _ = _diner(spark, root)
+    return diner_reports.product_affinity(sales, menu)
+
+
+# --------------------------------------------------------------------------- integrity
+
+def diner_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.diner_integrity_report(*_diner(spark, root))
+
+
+def delivery_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.delivery_integrity_report(
+        *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_names")
+    )
