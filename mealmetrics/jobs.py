@@ -86,7 +86,7 @@ def membership_ledger(spark: SparkSession, root: str) -> DataFrame:
         loyalty.membership_ledger(*_diner(spark, root)),
         fresh_folder(spark, "membership_ledger"),
     )
-    return stored.orderBy(*loyalty.LEDGER_ORDER)
+    return stored.orderBy(*loyalty.ledger_order())
 
 
 def member_purchase_ranking(spark: SparkSession, root: str) -> DataFrame:

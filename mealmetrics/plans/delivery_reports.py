@@ -14,8 +14,14 @@ from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.ranking import count_where, rows_at_extreme
 from mealmetrics.plans.delivery import _CTES, successful_per_order
 
-_CANCELLED = F.col("cancellation").isNotNull()
-_SUCCESSFUL = F.col("cancellation").isNull()
+
+
+def _cancelled() -> F.Column:
+    return F.col("cancellation").isNotNull()
+
+
+def _successful() -> F.Column:
+    return F.col("cancellation").isNull()
 
 
 def order_fact(items: DataFrame, deliveries: DataFrame, pizza_names: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def order_fact(items: DataFrame, deliveries: DataFrame, pizza_names: DataFrame)
         "runner_id",
         "pickup_time",
         "cancellation",
-        (F.col("__matched").isNotNull() & _SUCCESSFUL).alias("delivered"),
+        (F.col("__matched").isNotNull() & _successful()).alias("delivered"),
     )
 
 
@@ -67,8 +73,8 @@ def delivery_daily_report(items: DataFrame, deliveries: DataFrame) -> DataFrame:
         deliveries.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
-            F.bool_or(_SUCCESSFUL).alias("__delivered"),
-            F.bool_or(_CANCELLED).alias("__cancelled"),
+            F.bool_or(_successful()).alias("__delivered"),
+            F.bool_or(_cancelled()).alias("__cancelled"),
         )
     )
     return (
@@ -103,7 +109,7 @@ GROUP BY 1
 def runner_daily_deliveries(deliveries: DataFrame) -> DataFrame:
     """Successful deliveries with a valid pickup time per (courier, pickup date)."""
     return (
-        deliveries.where(_SUCCESSFUL & F.col("pickup_time").isNotNull())
+        deliveries.where(_successful() & F.col("pickup_time").isNotNull())
         .groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("deliveries"))
     )
@@ -122,7 +128,7 @@ def cancellation_breakdown(items: DataFrame, deliveries: DataFrame) -> DataFrame
     count of its order (one row per order), so a repeated delivery row
     doubles its items without joining the item rows themselves.
     """
-    cancelled = deliveries.where(_CANCELLED).select("order_id", "cancellation")
+    cancelled = deliveries.where(_cancelled()).select("order_id", "cancellation")
     per_order_items = (
         items.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
@@ -231,8 +237,8 @@ def runner_activity(deliveries: DataFrame, runners: DataFrame) -> DataFrame:
         deliveries.where(F.col("runner_id").isNotNull())
         .groupBy("runner_id")
         .agg(
-            count_where(_SUCCESSFUL).alias("successful"),
-            count_where(_CANCELLED).alias("cancelled"),
+            count_where(_successful()).alias("successful"),
+            count_where(_cancelled()).alias("cancelled"),
             F.min("pickup_time").alias("first_pickup"),
             F.max("pickup_time").alias("last_pickup"),
         )
