@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import delivery, delivery_reports, diner_reports, integrity, loyalty
+from mealmetrics.plans import approx, delivery, loads, report_runs, delivery_reports, diner_reports, integrity, loyalty
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
-from mealmetrics.workspace import fresh_folder
+from mealmetrics.sources.schemas import DELIVERY_TABLES
+from mealmetrics.workspace import fresh_folder, stable_folder
 
 
 def _diner(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -269,3 +270,66 @@ def delivery_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     return integrity.delivery_integrity_report(
         *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_names")
     )
+
+
+# --------------------------------------------------------------------------- approximate
+
+def approx_unique_orders(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_unique_orders(read_table(spark, root, "customer_orders"))
+
+
+def approx_visit_days(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_visit_days(read_table(spark, root, "diner_sales"))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_daily_distinct_customers(read_table(spark, root, "diner_sales"))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    sales, menu, _ = _diner(spark, root)
+    return approx.approx_top_products(sales, menu)
+
+
+def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    sales, menu, _ = _diner(spark, root)
+    return approx.approx_spend_quantiles(sales, menu)
+
+
+# --------------------------------------------------------------------------- loads and runs
+
+def _digest(root: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(root.encode()).hexdigest()[:16]
+
+
+def diner_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the diner tables into namespace ``diner`` (repeatable)."""
+    return loads.diner_load(
+        spark, *_diner(spark, root), namespace="diner", location=stable_folder(spark, "catalog/diner")
+    )
+
+
+def delivery_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six delivery tables into namespace ``delivery`` (repeatable)."""
+    tables = {name: read_table(spark, root, name) for name in DELIVERY_TABLES}
+    return loads.delivery_load(
+        spark, tables, namespace="delivery", location=stable_folder(spark, "catalog/delivery")
+    )
+
+
+def loyalty_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write every loyalty query for the tables under ``root``; resumes a stopped run."""
+    out_root = stable_folder(spark, f"reports/loyalty/{_digest(root)}")
+    return report_runs.loyalty_report_run(spark, *_diner(spark, root), out_root)
+
+
+def delivery_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Clean once and write every delivery metric for ``root``; resumes a stopped run."""
+    out_root = stable_folder(spark, f"reports/delivery/{_digest(root)}")
+    return report_runs.delivery_report_run(
+        spark,
+        *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_names"),
+        out_root,
+    )
