@@ -14,7 +14,9 @@ from mealmetrics.plans import approx, delivery, loads, report_runs, delivery_rep
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
-from mealmetrics.sources.schemas import DELIVERY_TABLES
+from mealmetrics.sources.schemas import CUSTOMER_ORDERS, DELIVERY_TABLES, DINER_SALES
+from mealmetrics.streaming import flows
+from mealmetrics.streaming.io import appended_rows, current_state, run_append, run_upserts, stream_table
 from mealmetrics.workspace import fresh_folder, stable_folder
 
 
@@ -333,3 +335,97 @@ def delivery_report_run(spark: SparkSession, root: str) -> DataFrame:
         *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_names"),
         out_root,
     )
+
+
+# --------------------------------------------------------------------------- streams
+#
+# Each stream job reads the table's file as it lands under ``root``, keeps
+# its checkpoint and sink in a stable folder for that input, runs until it
+# has caught up, and returns the sink's rows.  Calling it again resumes from
+# the checkpoint: rows already processed are neither lost nor counted twice.
+
+
+def _stream_home(spark: SparkSession, name: str, root: str) -> str:
+    return stable_folder(spark, f"streams/{name}/{_digest(root)}")
+
+
+def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return stream_table(spark, root, name, file_pattern=f"{name}.parquet")
+
+
+def stream_diner_ingest(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "diner_ingest", root)
+    rows = flows.typed_purchases(_source(spark, root, "diner_sales"))
+    run_append(rows, f"{home}/sink", f"{home}/checkpoint")
+    return appended_rows(spark, f"{home}/sink", DINER_SALES)
+
+
+def stream_clean_order_items(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "clean_order_items", root)
+    rows = delivery.clean_order_items(_source(spark, root, "customer_orders"))
+    run_append(rows, f"{home}/sink", f"{home}/checkpoint")
+    return appended_rows(spark, f"{home}/sink", CUSTOMER_ORDERS)
+
+
+def stream_clean_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "clean_deliveries", root)
+    rows = delivery.clean_deliveries(_source(spark, root, "runner_orders"))
+    run_append(rows, f"{home}/sink", f"{home}/checkpoint")
+    return appended_rows(spark, f"{home}/sink", flows.CLEAN_DELIVERY_ROW)
+
+
+def stream_membership_ledger(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "membership_ledger", root)
+    _, menu, members = _diner(spark, root)
+    rows = flows.membership_ledger_rows(_source(spark, root, "diner_sales"), menu, members)
+    run_append(rows, f"{home}/sink", f"{home}/checkpoint")
+    return appended_rows(spark, f"{home}/sink", flows.LEDGER_ROW)
+
+
+def stream_customer_spend(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "customer_spend", root)
+    updates = flows.customer_spend_updates(_source(spark, root, "diner_sales"), read_table(spark, root, "menu"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
+    return current_state(spark, f"{home}/sink", ["customer_id"], flows.CUSTOMER_SPEND_STATE)
+
+
+def stream_loyalty_points(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "loyalty_points", root)
+    updates = flows.loyalty_points_updates(_source(spark, root, "diner_sales"), read_table(spark, root, "menu"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
+    return current_state(spark, f"{home}/sink", ["customer_id"], flows.LOYALTY_POINTS_STATE)
+
+
+def stream_visit_days(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "visit_days", root)
+    updates = flows.visit_days_updates(_source(spark, root, "diner_sales"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
+    return current_state(spark, f"{home}/sink", ["customer_id"], flows.VISIT_DAYS_STATE)
+
+
+def stream_runner_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "runner_deliveries", root)
+    updates = flows.runner_deliveries_updates(_source(spark, root, "runner_orders"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
+    return current_state(spark, f"{home}/sink", ["runner_id"], flows.RUNNER_DELIVERIES_STATE)
+
+
+def stream_hourly_order_volume(spark: SparkSession, root: str) -> DataFrame:
+    home = _stream_home(spark, "hourly_order_volume", root)
+    updates = flows.hourly_order_updates(_source(spark, root, "customer_orders"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
+    state = current_state(spark, f"{home}/sink", ["window_start", "order_id"], flows.HOURLY_ORDER_STATE)
+    return flows.hourly_order_volume(state)
+
+
+def stream_delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Two chained streams: the item-delivery join appends matches, the count reads them."""
+    home = _stream_home(spark, "delivered_per_product", root)
+    pairs = flows.delivered_item_pairs(
+        _source(spark, root, "customer_orders"), _source(spark, root, "runner_orders")
+    )
+    run_append(pairs, f"{home}/matched", f"{home}/checkpoint_match")
+    matched = spark.readStream.schema(flows.DELIVERED_ITEM).parquet(f"{home}/matched")
+    updates = flows.delivered_per_product_updates(matched, _names(spark, root))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint_count")
+    return current_state(spark, f"{home}/sink", ["pizza_name"], flows.DELIVERED_PER_PRODUCT_STATE)
