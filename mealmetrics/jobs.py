@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import approx, delivery, loads, report_runs, delivery_reports, diner_reports, integrity, loyalty
+from mealmetrics.plans import approx, delivery, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
@@ -429,3 +429,13 @@ def stream_delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
     updates = flows.delivered_per_product_updates(matched, _names(spark, root))
     run_upserts(updates, f"{home}/sink", f"{home}/checkpoint_count")
     return current_state(spark, f"{home}/sink", ["pizza_name"], flows.DELIVERED_PER_PRODUCT_STATE)
+
+
+# --------------------------------------------------------------------------- models
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.customer_segments(*_diner(spark, root))
+
+
+def cancellation_risk(spark: SparkSession, root: str) -> DataFrame:
+    return risk.cancellation_risk(*read_tables(spark, root, "customer_orders", "runner_orders"))
