@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import approx, delivery, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
+from mealmetrics.plans import approx, courier, delivery, ingredients, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
@@ -439,3 +439,50 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def cancellation_risk(spark: SparkSession, root: str) -> DataFrame:
     return risk.cancellation_risk(*read_tables(spark, root, "customer_orders", "runner_orders"))
+
+
+# --------------------------------------------------------------------------- courier and ingredients
+
+def runner_signups_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return courier.runner_signups_by_week(read_table(spark, root, "runners"))
+
+
+def runner_pickup_minutes(spark: SparkSession, root: str) -> DataFrame:
+    return courier.runner_pickup_minutes(_items(spark, root), _deliveries(spark, root))
+
+
+def order_prep_minutes(spark: SparkSession, root: str) -> DataFrame:
+    return courier.order_prep_minutes(_items(spark, root), _deliveries(spark, root))
+
+
+def customer_delivery_distance(spark: SparkSession, root: str) -> DataFrame:
+    return courier.customer_delivery_distance(_items(spark, root), _deliveries(spark, root))
+
+
+def delivery_duration_range(spark: SparkSession, root: str) -> DataFrame:
+    return courier.delivery_duration_range(_deliveries(spark, root))
+
+
+def runner_speeds(spark: SparkSession, root: str) -> DataFrame:
+    return courier.runner_speeds(_deliveries(spark, root))
+
+
+def runner_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    return courier.runner_success_rate(_deliveries(spark, root))
+
+
+def topping_usage(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.topping_usage(
+        _items(spark, root),
+        _deliveries(spark, root),
+        read_table(spark, root, "pizza_recipes"),
+        read_table(spark, root, "pizza_toppings"),
+    )
+
+
+def common_extras(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.common_extras(_items(spark, root), read_table(spark, root, "pizza_toppings"))
+
+
+def common_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    return ingredients.common_exclusions(_items(spark, root), read_table(spark, root, "pizza_toppings"))
