@@ -94,10 +94,7 @@ def membership_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def member_purchase_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Write the ranked ledger as a table and return the stored rows."""
-    ledger = write_table(
-        loyalty.membership_ledger(*_diner(spark, root)),
-        fresh_folder(spark, "membership_ledger"),
-    )
+    ledger = loyalty.membership_ledger(*_diner(spark, root))
     return write_table(
         loyalty.member_purchase_ranking(ledger),
         fresh_folder(spark, "member_purchase_ranking"),

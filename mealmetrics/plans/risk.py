@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.operators.ranking import count_where
+from mealmetrics.workspace import cut_lineage
 
 FEATURES = (
     "hour_sin",
@@ -111,7 +112,7 @@ def cancellation_risk(
     """
     features = order_features(customer_orders, runner_orders)
     features = _with_prior_history(features, "customer_id", "customer")
-    features = _with_prior_history(features, "runner_id", "runner")
+    features = cut_lineage(_with_prior_history(features, "runner_id", "runner"))
     cutoff = features.agg(
         F.percentile_approx(F.unix_date("order_day"), TRAIN_SHARE, 10_000)
     ).first()[0]

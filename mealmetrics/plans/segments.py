@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.plans.diner_reports import customer_summary
+from mealmetrics.workspace import cut_lineage
 
 FEATURES = ("log_spend", "log_visits", "recency_days", "member")
 
@@ -61,7 +62,7 @@ def customer_segments(
     Columns: customer_id, segment, items, total_spent, visit_days,
     recency_days, is_member.
     """
-    features = customer_features(sales, menu, members)
+    features = cut_lineage(customer_features(sales, menu, members))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="__raw"),

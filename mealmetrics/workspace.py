@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,3 +44,16 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def stable_folder(spark: SparkSession, label: str) -> str:
     """A fixed folder under the shared root, for state that must survive restarts."""
     return f"{shared_root(spark)}/mealmetrics/{label}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Iterative work (model fitting, several passes over the same features)
+    then reads the stored rows instead of recomputing the whole plan, and a
+    lost executor costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)
