@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,28 +49,6 @@ def rows_at_extreme(
     return joined.select(*df.columns)
 
 
-def dense_rank_by_distinct(
-    df: DataFrame, keys: Sequence[str], value: str, name: str = "rank"
-) -> DataFrame:
-    """Dense rank of ``value`` ascending within ``keys``, joined back to every row.
-
-    The window runs over the distinct (keys, value) pairs only, so a group's
-    task holds one row per distinct value, not one per input row.  Rows
-    whose value is NULL receive a NULL rank.
-    """
-    names = _renamed(keys)
-    distinct_values = (
-        df.where(F.col(value).isNotNull())
-        .select(*[F.col(k).alias(names[k]) for k in keys], F.col(value).alias("__value"))
-        .distinct()
-    )
-    window = Window.partitionBy(*names.values()).orderBy("__value")
-    ranked = distinct_values.withColumn(name, F.row_number().over(window).cast("long"))
-    cond = [F.col(k).eqNullSafe(F.col(names[k])) for k in keys]
-    cond.append(F.col(value) == F.col("__value"))
-    return df.join(ranked, on=_and_all(cond), how="left").select(*df.columns, name)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under a total order; planned as a bounded top-k, not a full sort."""
     return df.orderBy(*order).limit(k)

@@ -8,6 +8,7 @@ a stop left half written, so no result is ever missing, partial or doubled.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,27 @@ def _write_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]
     return write_table(build(), folder)
 
 
-def _run(spark: SparkSession, out_root: str, steps: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
+# Queries of one run submitted to Spark at the same time; each is its own job,
+# so small results do not leave the cluster idle while they finish one by one.
+CONCURRENT_QUERIES = 4
+
+
+def _write_all(
+    spark: SparkSession, out_root: str, steps: list[tuple[str, Callable[[], DataFrame]]]
+) -> list[tuple[str, int]]:
+    def one(step: tuple[str, Callable[[], DataFrame]]) -> tuple[str, int]:
+        name, build = step
+        return name, _write_once(spark, f"{out_root}/{name}", build).count()
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_QUERIES) as pool:
+        return list(pool.map(one, steps))
+
+
+def _run(spark: SparkSession, out_root: str, *waves: list[tuple[str, Callable[[], DataFrame]]]) -> DataFrame:
+    """Write each wave's queries concurrently; a wave starts once the previous one is stored."""
     written = []
-    for name, build in steps:
-        stored = _write_once(spark, f"{out_root}/{name}", build)
-        written.append((name, stored.count()))
+    for steps in waves:
+        written.extend(_write_all(spark, out_root, steps))
     return spark.createDataFrame(written, RUN_RESULT_SCHEMA)
 
 
@@ -37,7 +54,8 @@ def loyalty_report_run(
 ) -> DataFrame:
     """Write every loyalty query under ``out_root/<query>``; returns rows written per query.
 
-    The ranking reads the stored ledger rather than recomputing it.
+    Queries run a few at a time; the ranking runs last and reads the stored
+    ledger rather than recomputing it.
     """
     ledger_folder = f"{out_root}/membership_ledger"
     steps = [
@@ -53,12 +71,14 @@ def loyalty_report_run(
         ("member_points", lambda: loyalty.member_points(sales, menu, members)),
         ("promo_points", lambda: loyalty.promo_points(sales, menu, members)),
         ("membership_ledger", lambda: loyalty.membership_ledger(sales, menu, members)),
+    ]
+    ranking = [
         (
             "member_purchase_ranking",
             lambda: loyalty.member_purchase_ranking(spark.read.parquet(ledger_folder)),
         ),
     ]
-    return _run(spark, out_root, steps)
+    return _run(spark, out_root, steps, ranking)
 
 
 def delivery_report_run(
@@ -73,12 +93,17 @@ def delivery_report_run(
     The cleaned tables are staged under ``out_root/_staged`` and every
     metric reads that snapshot, so the raw text is parsed exactly once.
     """
-    items = _write_once(
-        spark, f"{out_root}/_staged/clean_order_items", lambda: delivery.clean_order_items(customer_orders)
-    )
-    deliveries = _write_once(
-        spark, f"{out_root}/_staged/clean_deliveries", lambda: delivery.clean_deliveries(runner_orders)
+    staged = f"{out_root}/_staged"
+    _write_all(
+        spark,
+        staged,
+        [
+            ("clean_order_items", lambda: delivery.clean_order_items(customer_orders)),
+            ("clean_deliveries", lambda: delivery.clean_deliveries(runner_orders)),
+        ],
     )
+    items = spark.read.parquet(f"{staged}/clean_order_items")
+    deliveries = spark.read.parquet(f"{staged}/clean_deliveries")
     steps = [
         ("items_ordered", lambda: delivery.items_ordered(items)),
         ("unique_orders", lambda: delivery.unique_orders(items)),
