@@ -7,4 +7,8 @@ cluster.  ``mealmetrics.jobs`` holds one ``(spark, root)`` entry point per
 query, reading the raw tables from ``root``.
 """
 
-__all__ = ["jobs"]
+__all__ = ["jobs", "__version__"]
+
+# Part of the path of every stored result that later runs resume from, so a
+# new version never resumes from an older version's outputs.
+__version__ = "0.1.0"

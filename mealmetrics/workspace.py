@@ -42,8 +42,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def stable_folder(spark: SparkSession, label: str) -> str:
-    """A fixed folder under the shared root, for state that must survive restarts."""
-    return f"{shared_root(spark)}/mealmetrics/{label}"
+    """A fixed folder under the shared root, for state that must survive restarts.
+
+    The library version is part of the path, so outputs written by another
+    version are never resumed.
+    """
+    from mealmetrics import __version__
+
+    return f"{shared_root(spark)}/mealmetrics/v{__version__}/{label}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
