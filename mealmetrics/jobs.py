@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import approx, courier, delivery, ingredients, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
+from mealmetrics.plans import approx, courier, delivery, ingredients, kitchen, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
@@ -483,3 +483,18 @@ def common_extras(spark: SparkSession, root: str) -> DataFrame:
 
 def common_exclusions(spark: SparkSession, root: str) -> DataFrame:
     return ingredients.common_exclusions(_items(spark, root), read_table(spark, root, "pizza_toppings"))
+
+
+def order_item_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return kitchen.order_item_descriptions(
+        _items(spark, root), _names(spark, root), read_table(spark, root, "pizza_toppings")
+    )
+
+
+def item_ingredients(spark: SparkSession, root: str) -> DataFrame:
+    return kitchen.item_ingredients(
+        _items(spark, root),
+        _names(spark, root),
+        read_table(spark, root, "pizza_recipes"),
+        read_table(spark, root, "pizza_toppings"),
+    )
