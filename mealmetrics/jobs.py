@@ -342,6 +342,13 @@ def delivery_report_run(spark: SparkSession, root: str) -> DataFrame:
 # the checkpoint: rows already processed are neither lost nor counted twice.
 
 
+# Buckets of the stream state tables: per-customer, per-courier and per-name
+# totals stay small; the (hour, order) state grows with the orders.  Raise
+# both in proportion to the state's size (about 1 GB per bucket).
+SMALL_STATE_BUCKETS = 8
+LARGE_STATE_BUCKETS = 32
+
+
 def _stream_home(spark: SparkSession, name: str, root: str) -> str:
     return stable_folder(spark, f"streams/{name}/{_digest(root)}")
 
@@ -382,36 +389,36 @@ def stream_membership_ledger(spark: SparkSession, root: str) -> DataFrame:
 def stream_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "customer_spend", root)
     updates = flows.customer_spend_updates(_source(spark, root, "diner_sales"), read_table(spark, root, "menu"))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
-    return current_state(spark, f"{home}/sink", ["customer_id"], flows.CUSTOMER_SPEND_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["customer_id"], buckets=SMALL_STATE_BUCKETS)
+    return current_state(spark, f"{home}/sink", flows.CUSTOMER_SPEND_STATE)
 
 
 def stream_loyalty_points(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "loyalty_points", root)
     updates = flows.loyalty_points_updates(_source(spark, root, "diner_sales"), read_table(spark, root, "menu"))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
-    return current_state(spark, f"{home}/sink", ["customer_id"], flows.LOYALTY_POINTS_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["customer_id"], buckets=SMALL_STATE_BUCKETS)
+    return current_state(spark, f"{home}/sink", flows.LOYALTY_POINTS_STATE)
 
 
 def stream_visit_days(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "visit_days", root)
     updates = flows.visit_days_updates(_source(spark, root, "diner_sales"))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
-    return current_state(spark, f"{home}/sink", ["customer_id"], flows.VISIT_DAYS_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["customer_id"], buckets=SMALL_STATE_BUCKETS)
+    return current_state(spark, f"{home}/sink", flows.VISIT_DAYS_STATE)
 
 
 def stream_runner_deliveries(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "runner_deliveries", root)
     updates = flows.runner_deliveries_updates(_source(spark, root, "runner_orders"))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
-    return current_state(spark, f"{home}/sink", ["runner_id"], flows.RUNNER_DELIVERIES_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["runner_id"], buckets=SMALL_STATE_BUCKETS)
+    return current_state(spark, f"{home}/sink", flows.RUNNER_DELIVERIES_STATE)
 
 
 def stream_hourly_order_volume(spark: SparkSession, root: str) -> DataFrame:
     home = _stream_home(spark, "hourly_order_volume", root)
     updates = flows.hourly_order_updates(_source(spark, root, "customer_orders"))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint")
-    state = current_state(spark, f"{home}/sink", ["window_start", "order_id"], flows.HOURLY_ORDER_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["window_start", "order_id"], buckets=LARGE_STATE_BUCKETS)
+    state = current_state(spark, f"{home}/sink", flows.HOURLY_ORDER_STATE)
     return flows.hourly_order_volume(state)
 
 
@@ -424,8 +431,8 @@ def stream_delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
     run_append(pairs, f"{home}/matched", f"{home}/checkpoint_match")
     matched = spark.readStream.schema(flows.DELIVERED_ITEM).parquet(f"{home}/matched")
     updates = flows.delivered_per_product_updates(matched, _names(spark, root))
-    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint_count")
-    return current_state(spark, f"{home}/sink", ["pizza_name"], flows.DELIVERED_PER_PRODUCT_STATE)
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint_count", ["pizza_name"], buckets=SMALL_STATE_BUCKETS)
+    return current_state(spark, f"{home}/sink", flows.DELIVERED_PER_PRODUCT_STATE)
 
 
 # --------------------------------------------------------------------------- models

@@ -1,11 +1,11 @@
 """Merging changes into a stored table by rewriting only the buckets they touch.
 
-A stored table is partitioned by ``__bucket``, a hash of its key, into a
-fixed number of buckets; rows are clustered by bucket before writing, so
-each bucket is written by one task as one file.  Size the bucket count so a
-bucket holds roughly a file's worth of data (about 1 GB).  A merge deletes every row whose key is listed as
-replaced, adds the new rows, and rewrites only the buckets those keys fall
-in; all other buckets are left untouched on storage.
+A stored table is partitioned by ``__bucket``, a hash of its key columns,
+into a fixed number of buckets; rows are clustered by bucket before writing,
+so each bucket is written by one task as one file.  Size the bucket count so
+a bucket holds roughly a file's worth of data (about 1 GB).  A merge deletes
+every row whose key is listed as replaced, adds the new rows, and rewrites
+only the buckets those keys fall in; all other buckets stay untouched.
 
 The merge is safe to rerun after a stop at any point:
 
@@ -20,66 +20,90 @@ The merge is safe to rerun after a stop at any point:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mealmetrics.sources.storage import is_complete, write_table
+from mealmetrics.sources.storage import is_complete, path_exists, write_table
 
 BUCKET = "__bucket"
 DEFAULT_BUCKETS = 64
 
 
-def bucket_of(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def bucket_of(key: str | Sequence[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(buckets))
 
 
-def store_bucketed(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def _with_bucket(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
+
+
+def store_bucketed(
+    df: DataFrame, path: str, key: str | Sequence[str], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` under ``path`` and return its rows."""
     bucketed = df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
     stored = write_table(bucketed, path, partition_by=[BUCKET])
     return stored.select(*df.columns)
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a bucketed table (empty when it holds no file yet)."""
+    columns = [f.name for f in schema.fields]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_bucket(schema)).parquet(path).select(*columns)
 
 
 def merge_into_buckets(
     spark: SparkSession,
     path: str,
-    key: str,
+    key: str | Sequence[str],
     replaced_keys: DataFrame,
     new_rows: DataFrame,
     label: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Delete rows whose ``key`` is in ``replaced_keys``, add ``new_rows``, rewrite touched buckets.
+    """Delete rows whose key is in ``replaced_keys``, add ``new_rows``, rewrite touched buckets.
 
-    ``replaced_keys`` has one column named ``key`` (NULL is a key);
-    ``new_rows`` has the table's columns.  Returns the table after the merge.
+    ``replaced_keys`` holds the key columns (NULL is a key value);
+    ``new_rows`` has the table's columns.  The table may not exist yet.
+    Returns the table after the merge.
     """
+    keys = _keys(key)
+    schema = new_rows.schema
     columns = new_rows.columns
     applied = f"{path}/_applied/{label}"
     staging = f"{path}/_staging/{label}"
     if not is_complete(spark, applied):
         if not is_complete(spark, staging):
-            current = spark.read.parquet(path)
-            replaced = replaced_keys.select(key).distinct()
+            current = read_bucketed(spark, path, schema).withColumn(BUCKET, bucket_of(keys, buckets))
+            replaced = replaced_keys.select(*[F.col(k).alias(f"__replaced_{k}") for k in keys]).distinct()
             touched = (
-                replaced.select(bucket_of(key, buckets).alias(BUCKET))
-                .unionByName(new_rows.select(bucket_of(key, buckets).alias(BUCKET)))
+                replaced.select(bucket_of([f"__replaced_{k}" for k in keys], buckets).alias(BUCKET))
+                .unionByName(new_rows.select(bucket_of(keys, buckets).alias(BUCKET)))
                 .distinct()
             )
+            match = None
+            for k in keys:
+                cond = F.col(k).eqNullSafe(F.col(f"__replaced_{k}"))
+                match = cond if match is None else match & cond
             kept = (
                 current.join(touched, on=BUCKET, how="left_semi")
-                .join(replaced, on=current[key].eqNullSafe(replaced[key]), how="left_anti")
+                .join(replaced, on=match, how="left_anti")
                 .select(*columns, BUCKET)
             )
-            content = kept.unionByName(new_rows.withColumn(BUCKET, bucket_of(key, buckets)))
+            content = kept.unionByName(new_rows.withColumn(BUCKET, bucket_of(keys, buckets)))
             write_table(content.repartition(BUCKET), staging, partition_by=[BUCKET])
         (
-            spark.read.parquet(staging)
-            .select(*columns, BUCKET)
+            spark.read.schema(_with_bucket(schema))
+            .parquet(staging)
             .repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -87,4 +111,4 @@ def merge_into_buckets(
             .parquet(path)
         )
         spark.createDataFrame([(label,)], "label string").write.mode("overwrite").parquet(applied)
-    return read_bucketed(spark, path, columns)
+    return read_bucketed(spark, path, schema)

@@ -4,10 +4,10 @@
   declared schema (never inferred).
 * Append sinks use Spark's file sink: its commit log makes every micro-batch
   land exactly once, and readers of the folder see committed files only.
-* Update sinks (running aggregates) write each micro-batch's changed rows to
-  ``<sink>/batch_id=<n>``, replacing that folder, so replaying a batch after
-  a restart rewrites the same rows instead of adding them.  The current
-  state is, for each key, the row from the latest batch.
+* Update sinks (running aggregates) upsert each micro-batch's changed rows
+  into a table bucketed by key, rewriting only the buckets the batch
+  touches; the batch id labels the merge, so a batch replayed after a
+  restart is applied once.  Reading the current state is a plain scan.
 
 Progress and aggregation state live in the query's checkpoint folder, so a
 restarted query resumes where the last committed batch ended.
@@ -18,13 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mealmetrics.operators.merge import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed
 from mealmetrics.sources.schemas import ALL_TABLES
-from mealmetrics.sources.storage import path_exists
-
-BATCH_COLUMN = "batch_id"
+from mealmetrics.sources.storage import is_complete, path_exists
 
 
 def stream_table(
@@ -82,14 +80,28 @@ def run_upserts(
     updates: DataFrame,
     sink: str,
     checkpoint: str,
+    keys: Sequence[str],
     *,
+    buckets: int = DEFAULT_BUCKETS,
     processing_time: str | None = None,
     wait: bool = True,
 ):
-    """Run a streaming aggregation in update mode, storing each batch's changed rows."""
+    """Run a streaming aggregation in update mode, upserting each batch into a keyed table.
+
+    Each micro-batch's changed rows are first written under
+    ``<sink>/_batches/<id>``, so a replayed batch never re-runs the stateful
+    plan, then merged into the bucketed table at ``sink`` with the batch id
+    as the merge label: a batch is applied exactly once.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
+        spark = batch.sparkSession
+        label = f"batch-{batch_id:012d}"
+        copy = f"{sink}/_batches/{label}"
+        if not is_complete(spark, copy):
+            batch.write.mode("overwrite").parquet(copy)
+        rows = spark.read.schema(batch.schema).parquet(copy)
+        merge_into_buckets(spark, sink, keys, rows.select(*keys), rows, label, buckets)
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -102,19 +114,9 @@ def run_upserts(
     return query
 
 
-def current_state(
-    spark: SparkSession, sink: str, keys: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """The latest value of every key in an update sink (empty before the first batch)."""
-    if not path_exists(spark, sink):
-        return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    stored = spark.read.schema(with_batch).parquet(sink)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = stored.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__latest")
-    )
-    return latest.select(*keys, *[F.col(f"__latest.{v}").alias(v) for v in values])
+def current_state(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The current value of every key in an upsert sink (empty before the first batch)."""
+    return read_bucketed(spark, sink, schema)
 
 
 def appended_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:

@@ -48,22 +48,22 @@ def test_running_spend_points_and_visits_survive_restart(spark, root, scratch_di
     def run_all():
         source = stream_table(spark, landing, "diner_sales", max_files_per_trigger=1)
         run_upserts(flows.customer_spend_updates(source, menu), f"{homes['spend']}/sink",
-                    f"{homes['spend']}/checkpoint")
+                    f"{homes['spend']}/checkpoint", ["customer_id"], buckets=4)
         run_upserts(flows.loyalty_points_updates(source, menu), f"{homes['points']}/sink",
-                    f"{homes['points']}/checkpoint")
+                    f"{homes['points']}/checkpoint", ["customer_id"], buckets=4)
         run_upserts(flows.visit_days_updates(source), f"{homes['visits']}/sink",
-                    f"{homes['visits']}/checkpoint")
+                    f"{homes['visits']}/checkpoint", ["customer_id"], buckets=4)
 
     run_all()
     land(second, landing, 3)
     run_all()  # a restart: resumes from the checkpoints
     run_all()  # nothing new: must change nothing
 
-    spend = current_state(spark, f"{homes['spend']}/sink", ["customer_id"], flows.CUSTOMER_SPEND_STATE)
+    spend = current_state(spark, f"{homes['spend']}/sink", flows.CUSTOMER_SPEND_STATE)
     assert_same_bag(rows(spend), rows(loyalty.customer_spend(sales, menu)))
-    points = current_state(spark, f"{homes['points']}/sink", ["customer_id"], flows.LOYALTY_POINTS_STATE)
+    points = current_state(spark, f"{homes['points']}/sink", flows.LOYALTY_POINTS_STATE)
     assert_same_bag(rows(points), rows(loyalty.loyalty_points(sales, menu)))
-    visits = current_state(spark, f"{homes['visits']}/sink", ["customer_id"], flows.VISIT_DAYS_STATE)
+    visits = current_state(spark, f"{homes['visits']}/sink", flows.VISIT_DAYS_STATE)
     assert_same_bag(rows(visits), rows(loyalty.visit_days(sales)))
 
 
@@ -108,12 +108,12 @@ def test_deliveries_match_items_whichever_arrives_first(spark, root, scratch_dir
         updates = flows.delivered_per_product_updates(
             spark.readStream.schema(flows.DELIVERED_ITEM).parquet(matched), names
         )
-        run_upserts(updates, sink, f"{scratch_dir}/checkpoint_count")
+        run_upserts(updates, sink, f"{scratch_dir}/checkpoint_count", ["pizza_name"], buckets=4)
 
     run()
     land(late_items, item_landing, 2)
     run()
-    got = current_state(spark, sink, ["pizza_name"], flows.DELIVERED_PER_PRODUCT_STATE)
+    got = current_state(spark, sink, flows.DELIVERED_PER_PRODUCT_STATE)
     expected = delivery.delivered_per_product(
         delivery.clean_order_items(items), delivery.clean_deliveries(deliveries), names
     )
@@ -129,12 +129,12 @@ def test_hourly_volume_counts_late_rows(spark, root, scratch_dir):
 
     def run():
         source = stream_table(spark, landing, "customer_orders", max_files_per_trigger=1)
-        run_upserts(flows.hourly_order_updates(source), sink, checkpoint)
+        run_upserts(flows.hourly_order_updates(source), sink, checkpoint, ["window_start", "order_id"], buckets=4)
 
     run()
     land(second, landing, 2)
     run()
-    state = current_state(spark, sink, ["window_start", "order_id"], flows.HOURLY_ORDER_STATE)
+    state = current_state(spark, sink, flows.HOURLY_ORDER_STATE)
     got = flows.hourly_order_volume(state)
     exact = {
         r.window_start: (r.pizzas, r.orders)

@@ -83,7 +83,7 @@ def test_merge_is_idempotent_per_label(spark, scratch_dir):
     new = spark.createDataFrame([(2, "b2"), (3, "c"), (None, "n2")], "k int, v string")
     for _ in range(2):
         merge_into_buckets(spark, path, "k", replaced, new, label="one", buckets=4)
-    assert sorted(rows(read_bucketed(spark, path, ["k", "v"])), key=str) == sorted(
+    assert sorted(rows(read_bucketed(spark, path, base.schema)), key=str) == sorted(
         [(1, "a"), (2, "b2"), (3, "c"), (None, "n2")], key=str
     )
 
