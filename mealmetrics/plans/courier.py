@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mealmetrics.functions.measures import distance_km, duration_minutes
 from mealmetrics.operators.ranking import count_where
-from mealmetrics.plans.delivery import _CTES
+from mealmetrics.plans.delivery import CLEANED_TABLES_SQL
 
 _MEASURES_SQL = """
 , measured AS (
@@ -97,7 +97,7 @@ def runner_pickup_minutes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-RUNNER_PICKUP_MINUTES_SQL = _CTES + _MEASURES_SQL + """
+RUNNER_PICKUP_MINUTES_SQL = CLEANED_TABLES_SQL + _MEASURES_SQL + """
 SELECT m.runner_id, COUNT(*) AS deliveries,
        CAST(SUM(date_diff('second', o.order_time, m.pickup_time)) AS DOUBLE) / (COUNT(*) * 60.0)
          AS avg_pickup_minutes
@@ -124,7 +124,7 @@ def order_prep_minutes(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-ORDER_PREP_MINUTES_SQL = _CTES + _MEASURES_SQL + """
+ORDER_PREP_MINUTES_SQL = CLEANED_TABLES_SQL + _MEASURES_SQL + """
 , first_pickup AS (
   SELECT order_id, min(pickup_time) AS pickup_time FROM measured
   WHERE pickup_time IS NOT NULL GROUP BY order_id
@@ -148,7 +148,7 @@ def customer_delivery_distance(items: DataFrame, deliveries: DataFrame) -> DataF
     )
 
 
-CUSTOMER_DELIVERY_DISTANCE_SQL = _CTES + _MEASURES_SQL + """
+CUSTOMER_DELIVERY_DISTANCE_SQL = CLEANED_TABLES_SQL + _MEASURES_SQL + """
 SELECT o.customer_id, COUNT(*) AS deliveries,
        CAST(SUM(m.metres) AS DOUBLE) / (COUNT(*) * 1000.0) AS avg_distance_km
 FROM measured m JOIN orders o ON m.order_id = o.order_id
@@ -167,7 +167,7 @@ def delivery_duration_range(deliveries: DataFrame) -> DataFrame:
     )
 
 
-DELIVERY_DURATION_RANGE_SQL = _CTES + _MEASURES_SQL + """
+DELIVERY_DURATION_RANGE_SQL = CLEANED_TABLES_SQL + _MEASURES_SQL + """
 SELECT max(seconds) / 60.0 AS longest_minutes, min(seconds) / 60.0 AS shortest_minutes,
        (max(seconds) - min(seconds)) / 60.0 AS range_minutes
 FROM measured
@@ -186,7 +186,7 @@ def runner_speeds(deliveries: DataFrame) -> DataFrame:
     )
 
 
-RUNNER_SPEEDS_SQL = _CTES + _MEASURES_SQL + """
+RUNNER_SPEEDS_SQL = CLEANED_TABLES_SQL + _MEASURES_SQL + """
 SELECT runner_id, COUNT(*) AS deliveries,
        CAST(SUM(metres) AS DOUBLE) * 3.6 / CAST(SUM(seconds) AS DOUBLE) AS avg_speed_kmh,
        min(CAST(metres AS DOUBLE) * 3.6 / CAST(seconds AS DOUBLE)) AS min_speed_kmh,
@@ -209,7 +209,7 @@ def runner_success_rate(deliveries: DataFrame) -> DataFrame:
     )
 
 
-RUNNER_SUCCESS_RATE_SQL = _CTES + """
+RUNNER_SUCCESS_RATE_SQL = CLEANED_TABLES_SQL + """
 SELECT runner_id, COUNT(*) AS attempts, COUNT(CASE WHEN cancellation IS NULL THEN 1 END) AS successful,
        COUNT(CASE WHEN cancellation IS NULL THEN 1 END) / COUNT(*) AS success_rate
 FROM deliveries WHERE runner_id IS NOT NULL GROUP BY runner_id

@@ -87,7 +87,9 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
 
 CLEAN_DELIVERIES_SQL = _CLEAN_DELIVERIES_SQL
 
-_CTES = f"WITH items AS ({_CLEAN_ITEMS_SQL}), deliveries AS ({_CLEAN_DELIVERIES_SQL})\n"
+# SQL prefix naming the cleaned tables: views ``items`` and ``deliveries``.
+# SQL prefix naming the cleaned tables as views ``items`` and ``deliveries``.
+CLEANED_TABLES_SQL = f"WITH items AS ({_CLEAN_ITEMS_SQL}), deliveries AS ({_CLEAN_DELIVERIES_SQL})\n"
 _DELIVERED = "items i JOIN deliveries d ON i.order_id = d.order_id AND d.cancellation IS NULL"
 
 
@@ -137,7 +139,7 @@ def deliveries_per_runner(deliveries: DataFrame) -> DataFrame:
 
 
 DELIVERIES_PER_RUNNER_SQL = (
-    _CTES
+    CLEANED_TABLES_SQL
     + "SELECT runner_id, COUNT(*) AS successful_deliveries FROM deliveries "
     "WHERE cancellation IS NULL GROUP BY runner_id"
 )
@@ -154,7 +156,7 @@ def delivered_per_product(items: DataFrame, deliveries: DataFrame, pizza_names:
 
 
 DELIVERED_PER_PRODUCT_SQL = (
-    _CTES
+    CLEANED_TABLES_SQL
     + f"SELECT n.pizza_name, COUNT(*) AS pizza_delivered FROM {_DELIVERED} "
     "JOIN pizza_names n ON i.pizza_id = n.pizza_id GROUP BY n.pizza_name"
 )
@@ -198,7 +200,7 @@ def largest_delivered_orders(
 
 
 LARGEST_DELIVERED_ORDERS_SQL = (
-    _CTES
+    CLEANED_TABLES_SQL
     + f"SELECT i.order_id, COUNT(*) AS no_of_pizzas FROM {_DELIVERED} "
     "JOIN pizza_names n ON i.pizza_id = n.pizza_id GROUP BY i.order_id "
     "ORDER BY no_of_pizzas DESC, i.order_id ASC LIMIT 1"
@@ -223,7 +225,7 @@ def delivered_change_counts(items: DataFrame, deliveries: DataFrame) -> DataFram
 
 
 DELIVERED_CHANGE_COUNTS_SQL = (
-    _CTES
+    CLEANED_TABLES_SQL
     + "SELECT i.customer_id, "
     "COUNT(CASE WHEN i.exclusions IS NOT NULL OR i.extras IS NOT NULL THEN 1 END) AS one_change, "
     "COUNT(CASE WHEN i.exclusions IS NULL AND i.extras IS NULL THEN 1 END) AS no_changes "
@@ -242,7 +244,7 @@ def delivered_with_both_changes(items: DataFrame, deliveries: DataFrame) -> Data
 
 
 DELIVERED_WITH_BOTH_CHANGES_SQL = (
-    _CTES
+    CLEANED_TABLES_SQL
     + "SELECT COUNT(CASE WHEN i.exclusions IS NOT NULL AND i.extras IS NOT NULL THEN 1 END) "
     f"AS both_delivered FROM {_DELIVERED}"
 )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.ranking import count_where, rows_at_extreme
-from mealmetrics.plans.delivery import _CTES, successful_per_order
+from mealmetrics.plans.delivery import CLEANED_TABLES_SQL, successful_per_order
 
 
 
@@ -51,7 +51,7 @@ def order_fact(items: DataFrame, deliveries: DataFrame, pizza_names: DataFrame)
     )
 
 
-ORDER_FACT_SQL = _CTES + """
+ORDER_FACT_SQL = CLEANED_TABLES_SQL + """
 SELECT i.order_id, i.customer_id, i.pizza_id, n.pizza_name, i.exclusions, i.extras, i.order_time,
        d.runner_id, d.pickup_time, d.cancellation,
        (d.order_id IS NOT NULL AND d.cancellation IS NULL) AS delivered
@@ -89,7 +89,7 @@ def delivery_daily_report(items: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-DELIVERY_DAILY_REPORT_SQL = _CTES + """
+DELIVERY_DAILY_REPORT_SQL = CLEANED_TABLES_SQL + """
 , orders AS (
   SELECT order_id, min(order_time) AS first_time, COUNT(*) AS items
   FROM customer_orders WHERE order_id IS NOT NULL GROUP BY order_id
@@ -115,7 +115,7 @@ def runner_daily_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-RUNNER_DAILY_DELIVERIES_SQL = _CTES + """
+RUNNER_DAILY_DELIVERIES_SQL = CLEANED_TABLES_SQL + """
 SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, COUNT(*) AS deliveries
 FROM deliveries WHERE cancellation IS NULL AND pickup_time IS NOT NULL GROUP BY 1, 2
 """
@@ -144,7 +144,7 @@ def cancellation_breakdown(items: DataFrame, deliveries: DataFrame) -> DataFrame
     )
 
 
-CANCELLATION_BREAKDOWN_SQL = _CTES + """
+CANCELLATION_BREAKDOWN_SQL = CLEANED_TABLES_SQL + """
 SELECT d.cancellation, COUNT(DISTINCT d.order_id) AS orders, COUNT(i.order_id) AS items
 FROM deliveries d LEFT JOIN items i ON d.order_id = i.order_id
 WHERE d.cancellation IS NOT NULL
@@ -169,7 +169,7 @@ def delivery_customer_summary(items: DataFrame, deliveries: DataFrame) -> DataFr
     )
 
 
-DELIVERY_CUSTOMER_SUMMARY_SQL = _CTES + """
+DELIVERY_CUSTOMER_SUMMARY_SQL = CLEANED_TABLES_SQL + """
 , successful AS (
   SELECT order_id, COUNT(*) AS n FROM deliveries
   WHERE cancellation IS NULL AND order_id IS NOT NULL GROUP BY order_id
@@ -200,7 +200,7 @@ def product_customisation_counts(items: DataFrame, pizza_names: DataFrame) -> Da
     )
 
 
-PRODUCT_CUSTOMISATION_COUNTS_SQL = _CTES + """
+PRODUCT_CUSTOMISATION_COUNTS_SQL = CLEANED_TABLES_SQL + """
 SELECT n.pizza_name, COUNT(*) AS items,
        COUNT(CASE WHEN i.exclusions IS NOT NULL THEN 1 END) AS with_exclusions,
        COUNT(CASE WHEN i.extras IS NOT NULL THEN 1 END) AS with_extras,
@@ -248,7 +248,7 @@ def runner_activity(deliveries: DataFrame, runners: DataFrame) -> DataFrame:
     )
 
 
-RUNNER_ACTIVITY_SQL = _CTES + """
+RUNNER_ACTIVITY_SQL = CLEANED_TABLES_SQL + """
 , reg AS (
   SELECT runner_id, min(registration_date) AS registration_date FROM runners
   WHERE runner_id IS NOT NULL GROUP BY runner_id

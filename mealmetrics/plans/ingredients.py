@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from mealmetrics.functions.measures import id_list
 from mealmetrics.operators.joins import bounded_broadcast
-from mealmetrics.plans.delivery import _CTES, weighted_delivered_items
+from mealmetrics.plans.delivery import CLEANED_TABLES_SQL, weighted_delivered_items
 
 
-def _recipes(pizza_recipes: DataFrame) -> DataFrame:
+def standard_toppings(pizza_recipes: DataFrame) -> DataFrame:
+    """(pizza_id, __standard): the distinct topping ids over each pizza's recipe rows."""
     return (
         pizza_recipes.where(F.col("pizza_id").isNotNull())
         .groupBy("pizza_id")
@@ -38,7 +39,7 @@ def topping_usage(
 ) -> DataFrame:
     """Portions of each topping in delivered pizzas: standard minus excluded, plus extras."""
     delivered = weighted_delivered_items(items, deliveries).join(
-        bounded_broadcast(_recipes(pizza_recipes)), on="pizza_id", how="left"
+        bounded_broadcast(standard_toppings(pizza_recipes)), on="pizza_id", how="left"
     )
     standard = F.coalesce(F.col("__standard"), F.array().cast("array<int>"))
     portions = F.concat(F.array_except(standard, id_list("exclusions")), id_list("extras"))
@@ -61,7 +62,7 @@ _LISTS_SQL = """
 )
 """
 
-TOPPING_USAGE_SQL = _CTES + _LISTS_SQL + """
+TOPPING_USAGE_SQL = CLEANED_TABLES_SQL + _LISTS_SQL + """
 , recipe_ids AS (
   SELECT DISTINCT pizza_id, u.t AS topping_id FROM (
     SELECT pizza_id, unnest(list_filter(list_transform(string_split(toppings, ','),
@@ -100,13 +101,13 @@ def common_exclusions(items: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     return _common(items, pizza_toppings, "exclusions")
 
 
-COMMON_EXTRAS_SQL = _CTES + _LISTS_SQL + """
+COMMON_EXTRAS_SQL = CLEANED_TABLES_SQL + _LISTS_SQL + """
 SELECT u.topping_id, n.topping_name, COUNT(*) AS times
 FROM (SELECT unnest(extra_ids) AS topping_id FROM parsed) u LEFT JOIN names n ON u.topping_id = n.topping_id
 GROUP BY u.topping_id, n.topping_name
 """
 
-COMMON_EXCLUSIONS_SQL = _CTES + _LISTS_SQL + """
+COMMON_EXCLUSIONS_SQL = CLEANED_TABLES_SQL + _LISTS_SQL + """
 SELECT u.topping_id, n.topping_name, COUNT(*) AS times
 FROM (SELECT unnest(excl_ids) AS topping_id FROM parsed) u LEFT JOIN names n ON u.topping_id = n.topping_id
 GROUP BY u.topping_id, n.topping_name

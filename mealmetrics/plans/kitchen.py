@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mealmetrics.functions.measures import id_list
 from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.lookup import INLINE_ROW_LIMIT, name_arrays
-from mealmetrics.plans.ingredients import _recipes
+from mealmetrics.plans.ingredients import standard_toppings
 
 
 def _named_pizzas(items: DataFrame, pizza_names: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def item_ingredients(
 ) -> DataFrame:
     """One row per order item with its ingredients in alphabetical order, doubled ones as '2x':
     'Meatlovers: 2xBacon, Beef, Cheese'.  NULL when the pizza has no name."""
-    recipes = bounded_broadcast(_recipes(pizza_recipes))
+    recipes = bounded_broadcast(standard_toppings(pizza_recipes))
     standard = F.coalesce(F.col("__standard"), F.array().cast("array<int>"))
     portions = F.concat(F.array_except(standard, id_list("exclusions")), id_list("extras"))
     with_portions = (
