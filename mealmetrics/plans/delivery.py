@@ -88,7 +88,6 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
 CLEAN_DELIVERIES_SQL = _CLEAN_DELIVERIES_SQL
 
 # SQL prefix naming the cleaned tables: views ``items`` and ``deliveries``.
-# SQL prefix naming the cleaned tables as views ``items`` and ``deliveries``.
 CLEANED_TABLES_SQL = f"WITH items AS ({_CLEAN_ITEMS_SQL}), deliveries AS ({_CLEAN_DELIVERIES_SQL})\n"
 _DELIVERED = "items i JOIN deliveries d ON i.order_id = d.order_id AND d.cancellation IS NULL"
 
