@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 from mealmetrics.operators.merge import merge_into_buckets, read_bucketed, store_bucketed
 from mealmetrics.plans import delivery, delivery_reports, loads, loyalty, refresh, report_runs
 from mealmetrics.sources import schemas
-from mealmetrics.sources.catalog import append_rows, create_namespace, create_table, stage_temp_table
+from mealmetrics.sources.catalog import (
+    append_rows,
+    create_namespace,
+    create_table,
+    drop_table,
+    scan_table,
+    stage_temp_table,
+)
 from mealmetrics.sources.storage import is_complete
 from mealmetrics.sources.tables import read_table
 from tests.conftest import data_dir
@@ -130,3 +137,17 @@ def test_order_fact_refresh_with_late_deliveries(spark, odd_root, scratch_dir):
     untouched_after = rows(out.where("order_id IS NOT NULL").join(changed, "order_id", "left_anti"))
     assert untouched_before
     assert_same_bag(untouched_after, untouched_before)
+
+
+def test_scan_and_drop_tables_and_views(spark, scratch_dir):
+    ns = f"scan_{uuid.uuid4().hex[:8]}"
+    create_namespace(spark, ns, f"{scratch_dir}/db")
+    create_table(spark, f"{ns}.menu", schemas.MENU)
+    append_rows(spark.createDataFrame([(1, "sushi", 10)], schemas.MENU), f"{ns}.menu")
+    assert rows(scan_table(spark, f"{ns}.menu")) == [(1, "sushi", 10)]
+    drop_table(spark, f"{ns}.menu")
+    assert not spark.catalog.tableExists(f"{ns}.menu")
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("scratch_view")
+    drop_table(spark, "scratch_view")
+    assert not spark.catalog.tableExists("scratch_view")
+    drop_table(spark, f"{ns}.never_created")
