@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import io
 import os
 
@@ -67,3 +68,39 @@ def test_date_bound_reaches_the_scan(spark, root):
 def test_dimension_is_broadcast(spark, root):
     plan = plan_of(jobs.customer_spend(spark, root))
     assert "BroadcastHashJoin" in plan
+
+
+def test_top_rank_per_customer_is_limited_before_the_window(spark, root):
+    plan = plan_of(jobs.favourite_products(spark, root))
+    assert "WindowGroupLimit" in plan
+    assert window_argument_groups(plan) == [3]
+
+
+def window_argument_groups(plan: str) -> list[int]:
+    """Top-level bracket groups in each Window node's arguments: 3 with a
+    partition spec (functions, partition, order), 2 without."""
+    counts = []
+    for block in re.findall(r"\(\d+\) Window\n(?:.*\n)*?Arguments: (.*)", plan):
+        depth = groups = 0
+        for ch in block:
+            if ch == "[":
+                groups += depth == 0
+                depth += 1
+            elif ch == "]":
+                depth -= 1
+        counts.append(groups)
+    return counts
+
+
+def test_window_check_detects_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    plan = plan_of(spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id"))))
+    assert window_argument_groups(plan) == [2]
+
+
+@pytest.mark.parametrize("name", PLAIN_QUERIES)
+def test_no_window_runs_unpartitioned(spark, root, name):
+    plan = plan_of(getattr(jobs, name)(spark, root))
+    assert all(groups == 3 for groups in window_argument_groups(plan))
