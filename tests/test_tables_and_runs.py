@@ -151,3 +151,20 @@ def test_scan_and_drop_tables_and_views(spark, scratch_dir):
     drop_table(spark, "scratch_view")
     assert not spark.catalog.tableExists("scratch_view")
     drop_table(spark, f"{ns}.never_created")
+
+
+def test_delivery_report_run_cleans_once_and_resumes(spark, scratch_dir):
+    from tests.fixtures import delivery_tables
+
+    orders, deliveries, names = delivery_tables(spark)
+    out = f"{scratch_dir}/delivery_reports"
+    first = dict(rows(report_runs.delivery_report_run(spark, orders, deliveries, names, out)))
+    assert first["items_ordered"] == 1 and first["volume_by_hour"] == 6 and first["volume_by_weekday"] == 4
+    assert is_complete(spark, f"{out}/_staged/clean_order_items")
+    assert spark.read.parquet(f"{out}/_staged/clean_deliveries").count() == 10
+    os.remove(f"{out}/volume_by_hour/_SUCCESS")
+    stamp = os.path.getmtime(f"{out}/_staged/clean_order_items/_SUCCESS")
+    second = dict(rows(report_runs.delivery_report_run(spark, orders, deliveries, names, out)))
+    assert second == first
+    assert os.path.getmtime(f"{out}/_staged/clean_order_items/_SUCCESS") == stamp
+    assert rows(spark.read.parquet(f"{out}/largest_delivered_orders")) == [(4, 3)]
