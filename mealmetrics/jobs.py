@@ -10,13 +10,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmetrics.plans import approx, courier, delivery, ingredients, kitchen, loads, report_runs, risk, segments, delivery_reports, diner_reports, integrity, loyalty
+from mealmetrics.plans import (
+    approx,
+    courier,
+    delivery,
+    delivery_reports,
+    diner_reports,
+    ingredients,
+    integrity,
+    kitchen,
+    loads,
+    loyalty,
+    report_runs,
+    risk,
+    segments,
+)
 from mealmetrics.sources.catalog import stage_temp_table
+from mealmetrics.sources.schemas import CUSTOMER_ORDERS, DELIVERY_TABLES, DINER_SALES
 from mealmetrics.sources.storage import write_table
 from mealmetrics.sources.tables import read_table, read_tables
-from mealmetrics.sources.schemas import CUSTOMER_ORDERS, DELIVERY_TABLES, DINER_SALES
 from mealmetrics.streaming import flows
-from mealmetrics.streaming.io import appended_rows, current_state, run_append, run_upserts, stream_table
+from mealmetrics.streaming.io import (
+    appended_rows,
+    current_state,
+    run_append,
+    run_upserts,
+    stream_table,
+)
 from mealmetrics.workspace import fresh_folder, stable_folder
 
 
