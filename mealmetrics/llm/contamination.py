@@ -16,69 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.llm.batches import map_batches
+from mealmetrics.llm.term_index import Wanted, filter_of, term_counts, words_of
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
-#: A to Z in lower case, digits and everything beyond ASCII form words; the rest separates them.
-_LETTERS = bytes(
-    b if b >= 0x80 or 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A else b + 32 if 0x41 <= b <= 0x5A else 0x20
-    for b in range(256)
-)
-#: Bits of the filter that tasks use to pass over words which no benchmark window needs.
-FILTER_BITS = 1 << 20
-KNOWN_WORDS = 300_000
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_LETTERS).split()
-
-
-class _Wanted:
-    """Membership test for words, of fixed size; it may pass some unwanted words."""
-
-    def __init__(self, bits: bytes):
-        self.bits = np.unpackbits(np.frombuffer(bits, np.uint8))
-        self.known: dict[bytes, bool] = {}
-
-    def __call__(self, words: list[bytes]) -> list[bool]:
-        found = list(map(self.known.get, words))
-        if None in found:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            self.known.update((w, bool(self.bits[zlib.crc32(w) % FILTER_BITS])) for w in set(words))
-            found = list(map(self.known.__getitem__, words))
-        return found
-
-
-def _filter_of(terms: DataFrame):
-    """Broadcast a filter of ``FILTER_BITS`` bits that lets every ``term`` pass."""
-    slots = terms.select((F.crc32("term") % FILTER_BITS).cast("int").alias("slot")).distinct()
-    bits = np.zeros(FILTER_BITS, np.uint8)
-    bits[[r["slot"] for r in slots.collect()]] = 1
-    return terms.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
-
-
-def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each of the ``terms`` (and a few others) stands in all ``docs``."""
-    shared = _filter_of(terms)
-
-    def start():
-        wanted = _Wanted(shared.value)
-
-        def work(rows):
-            counts = Counter()
-            for text in rows["text"]:
-                counts.update(words_of(text))
-            words = list(counts)
-            kept = [w for w, ok in zip(words, wanted(words)) if ok]
-            return {"term": kept, "n": [counts[w] for w in kept]}
-
-        return work
-
-    partial = map_batches(docs, ["text"], "term binary, n bigint", start, as_bytes=["text"])
-    return partial.groupBy("term").agg(F.sum("n").alias("n"))
-
-
 def _item_words(benchmark: DataFrame) -> DataFrame:
     """One row per word of each distinct benchmark item, with the item's number of words."""
 
@@ -124,10 +65,10 @@ def _anchors(words: DataFrame, counts: DataFrame, window: int) -> DataFrame:
 
 def _postings(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
     """The positional index of ``terms``, and a row without a term for every document."""
-    shared = _filter_of(terms)
+    shared = filter_of(terms)
 
     def start():
-        wanted = _Wanted(shared.value)
+        wanted = Wanted(shared.value)
 
         def work(rows):
             out = defaultdict(list)
@@ -219,7 +160,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     spark = docs.sparkSession
     words = write_table(_item_words(benchmark), fresh_folder(spark, "benchmark_words"))
     anchors = write_table(
-        _anchors(words, _term_counts(docs, words.select("term")), window), fresh_folder(spark, "anchors")
+        _anchors(words, term_counts(docs, words.select("term")), window), fresh_folder(spark, "anchors")
     )
     index = write_table(_postings(docs, anchors.select("term"), window), fresh_folder(spark, "postings"))
     matches = passage_matches(index.where("term is not null"), anchors, window)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from mealmetrics.llm.contamination import contaminated_documents
 from mealmetrics.llm.near_duplicates import near_duplicates
 from mealmetrics.llm.packing import pack_documents
+from mealmetrics.llm.page_text import extract_pages
+from mealmetrics.llm.personal_data import KINDS, personal_data
+from mealmetrics.llm.quality import COUNTS, judge_quality
 from mealmetrics.llm.sharding import shard_documents
 from mealmetrics.llm.tokens import token_counts
 from mealmetrics.sources.tables import table_path
@@ -31,6 +34,39 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, by kind, and the words nearby that disclose it."""
+    found = personal_data(read(spark, root, "documents"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    judged = judge_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+    return judged.select(
+        "doc_id",
+        *[F.col("__statistics")[c].alias(c) for c in COUNTS],
+        F.col("__base_failed").alias("base_failed"),
+        F.col("__kept").alias("kept"),
+        F.col("__rule").alias("rule"),
+    )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_pages(read(spark, root, "pages"))
+
+
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document and whether they exceed a context of 1,024."""
     return token_counts(read(spark, root, "documents"), tokenizer_json(), limit=1024)
