@@ -26,7 +26,7 @@ def _repeated_words(passages: Column, ordered: Column) -> Column:
         same = [F.get(ordered, i + step)["hash"] == entry["hash"] for step in (-1, 1)]
         return F.when(F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False)), entry["at"])
 
-    positions = F.array_sort(F.filter(F.transform(ordered, position_if_repeated), F.isnotnull))
+    positions = F.sort_array(F.filter(F.transform(ordered, position_if_repeated), F.isnotnull))
     return F.aggregate(
         positions,
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("n")),
@@ -41,7 +41,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct ``__statistics``: ``COUNTS`` and what else the rules look at.
 
     Each step is a projection of its own, so that an array used by several
-    later columns is built once.
+    later columns is built once.  The last one yields its struct as the only
+    element of an array, past which no later filter is moved: in there it would
+    build the arrays again for every use.
     """
     own = [F.col(f"`{c}`") for c in docs.columns]
     text = F.coalesce("text", F.lit(""))
@@ -62,12 +64,12 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "__ordered",
         F.when(
             F.size(F.array_distinct("__passages")) < F.size("__passages"),
-            F.array_sort(F.transform("__passages", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))),
+            F.sort_array(F.transform("__passages", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))),
         ),
     )
     return ordered.select(
         *own,
-        F.struct(
+        F.explode(F.array(F.struct(
             F.size("__words").cast("long").alias("n_words"),
             F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
             F.col("__symbols").cast("long").alias("n_symbols"),
@@ -78,7 +80,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
             F.size(F.array_distinct("__hashes")).alias("n_distinct"),
             F.col("__capitals").alias("n_capitals"),
             F.col("__shouts").alias("n_shouts"),
-        ).alias("__statistics"),
+        ))).alias("__statistics"),
     )
 
 
