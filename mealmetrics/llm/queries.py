@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmetrics.llm.contamination import contaminated_documents
+from mealmetrics.llm.line_duplicates import without_repeated_lines
 from mealmetrics.llm.near_duplicates import near_duplicates
 from mealmetrics.llm.packing import pack_documents
 from mealmetrics.llm.page_text import extract_pages
@@ -80,6 +81,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without the lines that nearly repeat an earlier line of the corpus."""
+    cleaned = without_repeated_lines(read(spark, root, "documents"))
+    return cleaned.select(
+        "doc_id", F.col("__n_lines").alias("n_lines"), F.col("__n_removed").alias("n_removed"), "text"
+    )
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces packed into sequences of 1,024 tokens."""
     return pack_documents(read(spark, root, "documents"), tokenizer_json(), capacity=1024)
