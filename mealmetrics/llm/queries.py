@@ -18,6 +18,7 @@ from mealmetrics.llm.packing import pack_documents
 from mealmetrics.llm.page_text import extract_pages
 from mealmetrics.llm.personal_data import KINDS, personal_data
 from mealmetrics.llm.quality import COUNTS, judge_quality
+from mealmetrics.llm.repeated_passages import without_repeated_passages
 from mealmetrics.llm.sharding import shard_documents
 from mealmetrics.llm.tokens import token_counts
 from mealmetrics.sources.tables import table_path
@@ -81,6 +82,11 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that stand anywhere else."""
+    return without_repeated_passages(read(spark, root, "documents")).drop("kept")
+
+
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the lines that nearly repeat an earlier line of the corpus."""
     cleaned = without_repeated_lines(read(spark, root, "documents"))
