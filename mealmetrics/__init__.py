@@ -11,4 +11,4 @@ __all__ = ["jobs", "__version__"]
 
 # Part of the path of every stored result that later runs resume from, so a
 # new version never resumes from an older version's outputs.
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -27,8 +27,8 @@ from mealmetrics.plans import (
 )
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.schemas import CUSTOMER_ORDERS, DELIVERY_TABLES, DINER_SALES
-from mealmetrics.sources.storage import write_table
-from mealmetrics.sources.tables import read_table, read_tables
+from mealmetrics.sources.storage import contents_digest, is_folder, write_table
+from mealmetrics.sources.tables import read_table, read_tables, table_path
 from mealmetrics.streaming import flows
 from mealmetrics.streaming.io import (
     appended_rows,
@@ -113,8 +113,8 @@ def membership_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_purchase_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """Write the ranked ledger as a table and return the stored rows."""
-    ledger = loyalty.membership_ledger(*_diner(spark, root))
+    """Write the ledger, rank its stored rows, and return them as stored with their ranks."""
+    ledger = write_table(loyalty.membership_ledger(*_diner(spark, root)), fresh_folder(spark, "membership_ledger"))
     return write_table(
         loyalty.member_purchase_ranking(ledger),
         fresh_folder(spark, "member_purchase_ranking"),
@@ -338,15 +338,21 @@ def delivery_load(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _report_folder(spark: SparkSession, family: str, root: str, *tables: str) -> str:
+    """The folder of a report run: another one as soon as any input file changes."""
+    data = contents_digest(spark, [table_path(root, t) for t in tables])
+    return stable_folder(spark, f"reports/{family}/{data}")
+
+
 def loyalty_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write every loyalty query for the tables under ``root``; resumes a stopped run."""
-    out_root = stable_folder(spark, f"reports/loyalty/{_digest(root)}")
+    """Write every loyalty query for the tables under ``root``; resumes a stopped run over the same data."""
+    out_root = _report_folder(spark, "loyalty", root, "diner_sales", "menu", "members")
     return report_runs.loyalty_report_run(spark, *_diner(spark, root), out_root)
 
 
 def delivery_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Clean once and write every delivery metric for ``root``; resumes a stopped run."""
-    out_root = stable_folder(spark, f"reports/delivery/{_digest(root)}")
+    """Clean once and write every delivery metric for ``root``; resumes a stopped run over the same data."""
+    out_root = _report_folder(spark, "delivery", root, "customer_orders", "runner_orders", "pizza_names")
     return report_runs.delivery_report_run(
         spark,
         *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_names"),
@@ -356,7 +362,7 @@ def delivery_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- streams
 #
-# Each stream job reads the table's file as it lands under ``root``, keeps
+# Each stream job reads the table's files as they land under ``root``, keeps
 # its checkpoint and sink in a stable folder for that input, runs until it
 # has caught up, and returns the sink's rows.  Calling it again resumes from
 # the checkpoint: rows already processed are neither lost nor counted twice.
@@ -374,6 +380,9 @@ def _stream_home(spark: SparkSession, name: str, root: str) -> str:
 
 
 def _source(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table's own folder as a stream, or its single file in a folder shared by all tables."""
+    if is_folder(spark, table_path(root, name)):
+        return stream_table(spark, table_path(root, name), name)
     return stream_table(spark, root, name, file_pattern=f"{name}.parquet")
 
 

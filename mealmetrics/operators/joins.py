@@ -1,9 +1,8 @@
 """Joins used across the queries.
 
-Dimension tables (menu, pizza names, couriers) are broadcast only after a
-row-count check proves them small; beyond the bound the join is left to the
-planner, which shuffles both sides (with adaptive skew splitting).  Fact to
-fact joins are never hinted.
+No join is hinted: Spark broadcasts a side that its file sizes, or its size at
+run time, show to be small, and else shuffles both sides and splits skewed
+partitions.
 """
 
 from __future__ import annotations
@@ -11,22 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension that is copied to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; a large table is returned
-    unchanged and joined by shuffling.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def priced_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Each sale paired with every menu row of equal product_id.
 
@@ -34,9 +17,8 @@ def priced_purchases(sales: DataFrame, menu: DataFrame) -> DataFrame:
     NULL ids match nothing, a sale matching two menu rows appears twice and
     unmatched sales drop, as an inner equi-join does.
     """
-    menu_side = bounded_broadcast(menu.select("product_id", "product_name", "price"))
     return sales.select("customer_id", "order_date", "product_id").join(
-        menu_side, on="product_id", how="inner"
+        menu.select("product_id", "product_name", "price"), on="product_id", how="inner"
     )
 
 

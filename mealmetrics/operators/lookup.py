@@ -1,10 +1,8 @@
 """Replacing arrays of ids by their names from a dimension table.
 
-When the dimension provably holds at most ``max_rows`` ids, its (id, name)
-pairs become one map expression evaluated inside each task: no shuffle and
-no join.  Beyond that bound the ids are exploded with their positions,
-joined to the dimension, and regrouped per row, so any dimension size works.
-Ids without a name keep their id as text.
+Each distinct array is resolved once, by joining its ids to the table, and
+matched back to the rows on its value.  Few distinct arrays are in use, however
+many rows there are.  Ids without a name keep their id as text.
 """
 
 from __future__ import annotations
@@ -14,56 +12,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension inlined as a map expression.
-INLINE_ROW_LIMIT = 10_000
-
 
 def name_arrays(
-    df: DataFrame,
-    id_columns: Sequence[str],
-    names: DataFrame,
-    id_col: str,
-    name_col: str,
-    max_rows: int = INLINE_ROW_LIMIT,
+    df: DataFrame, id_columns: Sequence[str], names: DataFrame, id_col: str, name_col: str
 ) -> DataFrame:
     """Add ``<column>_names`` (array<string>, same order) for each array<int> column in ``id_columns``.
 
     ``names`` may list an id twice; the smaller name is used.
     """
-    pairs = names.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(name_col).alias("__name"))
-    small = pairs.limit(max_rows + 1).collect()
-    if len(small) <= max_rows:
-        lookup = F.create_map(*[F.lit(v) for r in small for v in (r[0], r[1])]) if small else None
-        out = df
-        for c in id_columns:
-            if lookup is None:
-                labels = F.transform(c, lambda x: x.cast("string"))
-            else:
-                labels = F.transform(c, lambda x: F.coalesce(F.element_at(lookup, x), x.cast("string")))
-            out = out.withColumn(f"{c}_names", labels)
-        return out
-    return _name_arrays_by_join(df, id_columns, pairs, id_col)
-
-
-def _name_arrays_by_join(df: DataFrame, id_columns: Sequence[str], pairs: DataFrame, id_col: str) -> DataFrame:
-    keyed = df.withColumn("__row", F.monotonically_increasing_id())
-    out = keyed
+    pairs = names.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("__id")).agg(
+        F.min(name_col).alias("__name")
+    )
+    out = df
     for c in id_columns:
-        exploded = keyed.select("__row", F.posexplode(c).alias("__pos", "__id"))
-        named = exploded.join(pairs.withColumnRenamed(id_col, "__id"), on="__id", how="left")
-        regrouped = named.groupBy("__row").agg(
-            F.array_sort(
-                F.collect_list(
-                    F.struct("__pos", F.coalesce("__name", F.col("__id").cast("string")).alias("n"))
-                )
-            ).alias("__labels")
+        listed = df.where(F.size(c) > 0).select(F.col(c).alias("__ids")).distinct()
+        labels = (
+            listed.select("__ids", F.posexplode("__ids").alias("__at", "__id"))
+            .join(pairs, on="__id", how="left")
+            .groupBy("__ids")
+            .agg(
+                F.array_sort(
+                    F.collect_list(F.struct("__at", F.coalesce("__name", F.col("__id").cast("string")).alias("n")))
+                ).alias("__labels")
+            )
         )
+        named = F.coalesce(F.transform("__labels", lambda s: s["n"]), F.array().cast("array<string>"))
         out = (
-            out.join(regrouped, on="__row", how="left")
-            .withColumn(
-                f"{c}_names",
-                F.coalesce(F.transform("__labels", lambda s: s["n"]), F.array().cast("array<string>")),
-            )
-            .drop("__labels")
+            out.join(labels, on=F.col(c) == F.col("__ids"), how="left")
+            .withColumn(f"{c}_names", named)
+            .drop("__ids", "__labels")
         )
-    return out.drop("__row")
+    return out

@@ -1,11 +1,11 @@
 """Merging changes into a stored table by rewriting only the buckets they touch.
 
-A stored table is partitioned by ``__bucket``, a hash of its key columns,
-into a fixed number of buckets; rows are clustered by bucket before writing,
-so each bucket is written by one task as one file.  Size the bucket count so
-a bucket holds roughly a file's worth of data (about 1 GB).  A merge deletes
-every row whose key is listed as replaced, adds the new rows, and rewrites
-only the buckets those keys fall in; all other buckets stay untouched.
+A stored table is partitioned by ``__bucket``, a hash of its key columns, into
+a fixed number of buckets.  A merge deletes every row whose key is listed as
+replaced, adds the new rows, and reads and rewrites only the buckets those keys
+fall in.  Spark lets several tasks write a large bucket.  Each bucket also
+holds a marker row, so that one whose last row goes is overwritten like any
+other.
 
 The merge is safe to rerun after a stop at any point:
 
@@ -15,20 +15,22 @@ The merge is safe to rerun after a stop at any point:
 2. the staged buckets replace the table's buckets (dynamic partition
    overwrite: untouched buckets stay);
 3. ``_applied/<label>`` records that the change is in; a rerun with the same
-   label does nothing.
+   label does nothing.  The staged copy is then removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mealmetrics.sources.storage import is_complete, path_exists, write_table
+from mealmetrics.sources.storage import is_complete, path_exists, remove_own_folder
 
 BUCKET = "__bucket"
+MARKER = "__marker"
 DEFAULT_BUCKETS = 64
 
 
@@ -40,25 +42,43 @@ def bucket_of(key: str | Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in _keys(key)]), F.lit(buckets))
 
 
-def _with_bucket(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BUCKET, T.LongType())])
+def _stored_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.LongType())])
+
+
+def _write_buckets(rows: DataFrame, buckets: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write ``rows`` (with their ``BUCKET``) and a marker row for each of ``buckets``."""
+    marked = rows.withColumn(MARKER, F.lit(False)).unionByName(
+        buckets.select(BUCKET, F.lit(True).alias(MARKER)), allowMissingColumns=True
+    )
+    (
+        marked.hint("rebalance", BUCKET)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
 
 
 def store_bucketed(
     df: DataFrame, path: str, key: str | Sequence[str], buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Write ``df`` as a table bucketed by ``key`` under ``path`` and return its rows."""
-    bucketed = df.withColumn(BUCKET, bucket_of(key, buckets)).repartition(BUCKET)
-    stored = write_table(bucketed, path, partition_by=[BUCKET])
-    return stored.select(*df.columns)
+    spark = df.sparkSession
+    _write_buckets(df.withColumn(BUCKET, bucket_of(key, buckets)), spark.range(buckets).toDF(BUCKET), path)
+    return read_bucketed(spark, path, df.schema)
+
+
+def _read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a bucketed table with their ``BUCKET`` (empty when it holds no file yet)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], _stored_schema(schema)).drop(MARKER)
+    return spark.read.schema(_stored_schema(schema)).parquet(path).where(~F.col(MARKER)).drop(MARKER)
 
 
 def read_bucketed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of a bucketed table (empty when it holds no file yet)."""
-    columns = [f.name for f in schema.fields]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(_with_bucket(schema)).parquet(path).select(*columns)
+    return _read_stored(spark, path, schema).drop(BUCKET)
 
 
 def merge_into_buckets(
@@ -78,37 +98,39 @@ def merge_into_buckets(
     """
     keys = _keys(key)
     schema = new_rows.schema
-    columns = new_rows.columns
     applied = f"{path}/_applied/{label}"
     staging = f"{path}/_staging/{label}"
     if not is_complete(spark, applied):
-        if not is_complete(spark, staging):
-            current = read_bucketed(spark, path, schema).withColumn(BUCKET, bucket_of(keys, buckets))
+        staged_here = not is_complete(spark, staging)
+        if staged_here:
             replaced = replaced_keys.select(*[F.col(k).alias(f"__replaced_{k}") for k in keys]).distinct()
-            touched = (
-                replaced.select(bucket_of([f"__replaced_{k}" for k in keys], buckets).alias(BUCKET))
-                .unionByName(new_rows.select(bucket_of(keys, buckets).alias(BUCKET)))
+            added = new_rows.withColumn(BUCKET, bucket_of(keys, buckets))
+            touched = sorted(
+                r[0]
+                for r in replaced.select(bucket_of([f"__replaced_{k}" for k in keys], buckets).alias(BUCKET))
+                .unionByName(added.select(BUCKET))
                 .distinct()
+                .collect()
             )
-            match = None
-            for k in keys:
-                cond = F.col(k).eqNullSafe(F.col(f"__replaced_{k}"))
-                match = cond if match is None else match & cond
+            match = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__replaced_{k}")) for k in keys])
             kept = (
-                current.join(touched, on=BUCKET, how="left_semi")
+                _read_stored(spark, path, schema)
+                .where(F.col(BUCKET).isin(touched))
                 .join(replaced, on=match, how="left_anti")
-                .select(*columns, BUCKET)
             )
-            content = kept.unionByName(new_rows.withColumn(BUCKET, bucket_of(keys, buckets)))
-            write_table(content.repartition(BUCKET), staging, partition_by=[BUCKET])
+            _write_buckets(
+                kept.unionByName(added), spark.createDataFrame([(b,) for b in touched], f"{BUCKET} bigint"), staging
+            )
         (
-            spark.read.schema(_with_bucket(schema))
+            spark.read.schema(_stored_schema(schema))
             .parquet(staging)
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
             .parquet(path)
         )
         spark.createDataFrame([(label,)], "label string").write.mode("overwrite").parquet(applied)
+        if staged_here:
+            remove_own_folder(spark, staging)
     return read_bucketed(spark, path, schema)

@@ -48,11 +48,14 @@ def approx_visit_days(sales: DataFrame) -> DataFrame:
 
 
 def approx_daily_distinct_customers(sales: DataFrame) -> DataFrame:
-    """Estimated distinct customers per non-NULL order date."""
+    """Estimated distinct customers per non-NULL order date.
+
+    The letter before each id makes an empty id count, which the sketch ignores.
+    """
     return (
         sales.where(F.col("order_date").isNotNull())
         .groupBy("order_date")
-        .agg(approx_distinct(F.col("customer_id")).alias("customers"))
+        .agg(approx_distinct(F.concat(F.lit("c"), "customer_id")).alias("customers"))
     )
 
 

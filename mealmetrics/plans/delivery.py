@@ -26,7 +26,6 @@ from mealmetrics.functions.cleaning import (
     parse_pickup_time,
 )
 from mealmetrics.functions.dates import day_of_month, hour_of_day, weekday_name
-from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.ranking import count_where, top_k
 
 # --------------------------------------------------------------------------- cleaning
@@ -107,7 +106,7 @@ def weighted_delivered_items(items: DataFrame, deliveries: DataFrame) -> DataFra
 
 
 def _names(pizza_names: DataFrame) -> DataFrame:
-    return bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+    return pizza_names.select("pizza_id", "pizza_name")
 
 
 # --------------------------------------------------------------------------- counts

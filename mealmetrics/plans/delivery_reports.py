@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.ranking import count_where, rows_at_extreme
 from mealmetrics.plans.delivery import CLEANED_TABLES_SQL, successful_per_order
 
@@ -34,7 +33,7 @@ def order_fact(items: DataFrame, deliveries: DataFrame, pizza_names: DataFrame)
     delivery_side = deliveries.select(
         "order_id", "runner_id", "pickup_time", "cancellation", F.lit(True).alias("__matched")
     )
-    names = bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+    names = pizza_names.select("pizza_id", "pizza_name")
     joined = items.join(delivery_side, on="order_id", how="left").join(names, on="pizza_id", how="left")
     return joined.select(
         "order_id",
@@ -187,7 +186,7 @@ def product_customisation_counts(items: DataFrame, pizza_names: DataFrame) -> Da
     """Per pizza name: items, and items with exclusions, extras or both."""
     excl = F.col("exclusions").isNotNull()
     extra = F.col("extras").isNotNull()
-    names = bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+    names = pizza_names.select("pizza_id", "pizza_name")
     return (
         items.join(names, on="pizza_id", how="inner")
         .groupBy("pizza_name")

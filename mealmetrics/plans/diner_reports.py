@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.points import purchase_points
-from mealmetrics.operators.joins import bounded_broadcast, member_pairs, priced_purchases
+from mealmetrics.operators.joins import member_pairs, priced_purchases
 from mealmetrics.plans.loyalty import membership_flag, membership_ledger
 
 _PRICED_SQL = "diner_sales s JOIN menu m ON s.product_id = m.product_id"
@@ -40,7 +40,7 @@ def customer_summary(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
         .withColumn("__member", F.lit(True))
     )
     profile = (
-        sales.join(bounded_broadcast(menu_by_product(menu)), on="product_id", how="left")
+        sales.join(menu_by_product(menu), on="product_id", how="left")
         .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("items"),
@@ -138,15 +138,20 @@ def daily_sales(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFr
         .groupBy("customer_id")
         .agg(F.min("join_date").alias("__first_join"))
     )
+    by_customer = (
+        sales.join(menu_by_product(menu), on="product_id", how="left")
+        .groupBy("order_date", "customer_id")
+        .agg(F.count(F.lit(1)).alias("__items"), F.sum("__price").alias("__revenue"))
+    )
+    member = F.col("__first_join") <= F.col("order_date")
     return (
-        sales.join(bounded_broadcast(menu_by_product(menu)), on="product_id", how="left")
-        .join(first_join, on="customer_id", how="left")
+        by_customer.join(first_join, on="customer_id", how="left")
         .groupBy("order_date")
         .agg(
-            F.count(F.lit(1)).alias("items"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("__price").cast("long").alias("revenue"),
-            F.count(F.when(F.col("__first_join") <= F.col("order_date"), 1)).alias("member_items"),
+            F.sum("__items").cast("long").alias("items"),
+            F.count("customer_id").alias("customers"),
+            F.sum("__revenue").cast("long").alias("revenue"),
+            F.coalesce(F.sum(F.when(member, F.col("__items"))), F.lit(0)).cast("long").alias("member_items"),
         )
     )
 
@@ -201,16 +206,6 @@ def points_ledger(sales: DataFrame, menu: DataFrame, members: DataFrame) -> Data
     )
 
 
-POINTS_LEDGER_SQL = """
-SELECT s.customer_id, s.order_date, m.product_name, m.price,
-       CASE WHEN mb.join_date <= s.order_date THEN 'Y' ELSE 'N' END AS membership,
-       CASE WHEN m.product_name = 'sushi' THEN CAST(m.price AS BIGINT) * 20
-            ELSE CAST(m.price AS BIGINT) * 10 END AS points
-FROM diner_sales s
-JOIN menu m ON s.product_id = m.product_id
-LEFT JOIN members mb ON s.customer_id = mb.customer_id
-"""
-
 
 def visit_streaks(sales: DataFrame) -> DataFrame:
     """Each customer's longest run of consecutive purchase days and where it starts.

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.measures import id_list
-from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.plans.delivery import CLEANED_TABLES_SQL, weighted_delivered_items
 
 
@@ -27,7 +26,7 @@ def standard_toppings(pizza_recipes: DataFrame) -> DataFrame:
 
 
 def _topping_names(pizza_toppings: DataFrame) -> DataFrame:
-    return bounded_broadcast(
+    return (
         pizza_toppings.where(F.col("topping_id").isNotNull())
         .groupBy("topping_id")
         .agg(F.min("topping_name").alias("topping_name"))
@@ -39,7 +38,7 @@ def topping_usage(
 ) -> DataFrame:
     """Portions of each topping in delivered pizzas: standard minus excluded, plus extras."""
     delivered = weighted_delivered_items(items, deliveries).join(
-        bounded_broadcast(standard_toppings(pizza_recipes)), on="pizza_id", how="left"
+        standard_toppings(pizza_recipes), on="pizza_id", how="left"
     )
     standard = F.coalesce(F.col("__standard"), F.array().cast("array<int>"))
     portions = F.concat(F.array_except(standard, id_list("exclusions")), id_list("extras"))

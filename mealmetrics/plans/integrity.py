@@ -1,62 +1,75 @@
 """Integrity reports: counts of the data problems the queries are robust to,
 so a load can be judged before the metrics run.
 
-Each check is one global aggregate, which returns exactly one row even on
-empty input, so every report always lists all of its checks.
+All checks of a table come from global aggregates, which return exactly one row
+even on empty input, so every report always lists all of its checks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.cleaning import is_bad_pickup_time
-from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.operators.ranking import count_where
 
 
-def _check(name: str, rows: DataFrame, count: F.Column | None = None) -> DataFrame:
-    measure = F.count(F.lit(1)) if count is None else count
-    return rows.agg(measure.cast("long").alias("problem_rows")).select(
-        F.lit(name).alias("check_name"), "problem_rows"
-    )
+def _listed(counts: DataFrame) -> DataFrame:
+    """One row per column of a single-row table of counts: check_name, problem_rows."""
+    columns = counts.columns
+    pairs = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("long").alias("problem_rows")) for c in columns])
+    return counts.select(F.inline(pairs))
+
 
+def _sum_where(condition: F.Column, column: str) -> F.Column:
+    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
 
-def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
+
+def _known(df: DataFrame, column: str, flag: str) -> DataFrame:
+    """The distinct non-NULL values of ``column`` as ``flag``, to see in a left join which values exist."""
+    return df.where(F.col(column).isNotNull()).select(column, F.lit(True).alias(flag)).distinct()
 
 
 def diner_integrity_report(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Seven diner checks, one row each: check_name, problem_rows."""
-    menu_ids = bounded_broadcast(menu.select("product_id").distinct())
-    unknown = sales.where(F.col("product_id").isNotNull()).join(menu_ids, "product_id", "left_anti")
-    null_keys = F.col("customer_id").isNull() | F.col("order_date").isNull() | F.col("product_id").isNull()
-    shared_names = (
-        menu.where(F.col("product_name").isNotNull())
-        .groupBy("product_name")
-        .agg(F.count_distinct("product_id").alias("ids"))
-        .where(F.col("ids") > 1)
+    """Seven diner checks, one row each: check_name, problem_rows.
+
+    Sales are read once and reduced to one row per customer and product before
+    they meet the other tables.
+    """
+    norm = F.upper(F.trim("customer_id"))
+    member_ids = members.where(F.col("customer_id").isNotNull())
+    pairs = sales.groupBy("customer_id", "product_id").agg(
+        F.count(F.lit(1)).alias("__rows"), count_where(F.col("order_date").isNull()).alias("__undated")
+    )
+    null_key = F.col("customer_id").isNull() | F.col("product_id").isNull()
+    found = (
+        pairs.join(_known(menu, "product_id", "__product"), "product_id", "left")
+        .join(_known(members, "customer_id", "__member"), "customer_id", "left")
+        .withColumn("__norm", norm)
+        .join(_known(member_ids.select(norm.alias("__norm")), "__norm", "__similar"), "__norm", "left")
     )
-    member_ids = members.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-    normalised_ids = member_ids.select(F.upper(F.trim("customer_id")).alias("__norm")).distinct()
-    unmatched = (
-        sales.join(member_ids, "customer_id", "left_anti")
-        .withColumn("__norm", F.upper(F.trim("customer_id")))
-        .join(normalised_ids, "__norm", "left_semi")
+    sales_checks = found.agg(
+        _sum_where(F.col("product_id").isNotNull() & F.col("__product").isNull(), "__rows").alias("unknown_product_sales"),
+        F.coalesce(F.sum(F.when(null_key, F.col("__rows")).otherwise(F.col("__undated"))), F.lit(0)).alias("null_key_sales"),
+        _sum_where(F.col("__member").isNull() & F.col("__similar").isNotNull(), "__rows").alias("unmatched_customer_sales"),
     )
-    checks = [
-        _check("unknown_product_sales", unknown),
-        _check("null_key_sales", sales, count_where(null_keys)),
-        _check("repeated_menu_ids", _repeated_keys(menu, "product_id")),
-        _check("shared_menu_names", shared_names),
-        _check("repeated_members", _repeated_keys(members, "customer_id")),
-        _check("null_join_dates", members, count_where(F.col("join_date").isNull())),
-        _check("unmatched_customer_sales", unmatched),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    menu_ids = menu.groupBy("product_id").count().agg(
+        count_where(F.col("product_id").isNotNull() & (F.col("count") > 1)).alias("repeated_menu_ids")
+    )
+    menu_names = menu.groupBy("product_name").agg(F.count_distinct("product_id").alias("ids")).agg(
+        count_where(F.col("product_name").isNotNull() & (F.col("ids") > 1)).alias("shared_menu_names")
+    )
+    member_checks = (
+        members.groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("join_date").isNull()).alias("undated"))
+        .agg(
+            count_where(F.col("customer_id").isNotNull() & (F.col("n") > 1)).alias("repeated_members"),
+            F.coalesce(F.sum("undated"), F.lit(0)).alias("null_join_dates"),
+        )
+    )
+    return reduce(DataFrame.unionByName, map(_listed, (sales_checks, menu_ids, menu_names, member_checks)))
 
 
 DINER_INTEGRITY_REPORT_SQL = """
@@ -81,25 +94,36 @@ UNION ALL SELECT 'unmatched_customer_sales', COUNT(*) FROM diner_sales s
 def delivery_integrity_report(
     customer_orders: DataFrame, runner_orders: DataFrame, pizza_names: DataFrame
 ) -> DataFrame:
-    """Six delivery checks over the raw tables, one row each: check_name, problem_rows."""
-    delivery_ids = runner_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    item_ids = customer_orders.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-    name_ids = bounded_broadcast(pizza_names.select("pizza_id").distinct())
-    checks = [
-        _check("items_without_delivery", customer_orders.join(delivery_ids, "order_id", "left_anti")),
-        _check("deliveries_without_items", runner_orders.join(item_ids, "order_id", "left_anti")),
-        _check("repeated_delivery_orders", _repeated_keys(runner_orders, "order_id")),
-        _check(
-            "unknown_pizza_items",
-            customer_orders.where(F.col("pizza_id").isNotNull()).join(name_ids, "pizza_id", "left_anti"),
-        ),
-        _check("null_pizza_items", customer_orders, count_where(F.col("pizza_id").isNull())),
-        _check("bad_pickup_times", runner_orders, count_where(is_bad_pickup_time("pickup_time"))),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    """Six delivery checks over the raw tables, one row each: check_name, problem_rows.
+
+    Each large table is read once and reduced to one row per order; both are
+    then joined.  Rows without an order are kept together as one order that
+    matches nothing.
+    """
+    unknown = F.col("pizza_id").isNotNull() & F.col("__pizza").isNull()
+    items = (
+        customer_orders.join(_known(pizza_names, "pizza_id", "__pizza"), "pizza_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("__items"),
+            count_where(unknown).alias("__unknown"),
+            count_where(F.col("pizza_id").isNull()).alias("__no_pizza"),
+        )
+    )
+    deliveries = runner_orders.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("__deliveries"),
+        count_where(is_bad_pickup_time("pickup_time")).alias("__bad_times"),
+    )
+    orders = items.join(deliveries, "order_id", "full")
+    total = {
+        "items_without_delivery": F.when(F.col("__deliveries").isNull(), F.col("__items")),
+        "deliveries_without_items": F.when(F.col("__items").isNull(), F.col("__deliveries")),
+        "repeated_delivery_orders": F.when(F.col("order_id").isNotNull() & (F.col("__deliveries") > 1), 1),
+        "unknown_pizza_items": F.col("__unknown"),
+        "null_pizza_items": F.col("__no_pizza"),
+        "bad_pickup_times": F.col("__bad_times"),
+    }
+    return _listed(orders.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in total.items()]))
 
 
 DELIVERY_INTEGRITY_REPORT_SQL = """

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.measures import id_list
-from mealmetrics.operators.joins import bounded_broadcast
-from mealmetrics.operators.lookup import INLINE_ROW_LIMIT, name_arrays
+from mealmetrics.operators.lookup import name_arrays
 from mealmetrics.plans.ingredients import standard_toppings
 
 
 def _named_pizzas(items: DataFrame, pizza_names: DataFrame) -> DataFrame:
-    names = bounded_broadcast(
+    names = (
         pizza_names.where(F.col("pizza_id").isNotNull())
         .groupBy("pizza_id")
         .agg(F.min("pizza_name").alias("pizza_name"))
@@ -31,7 +30,6 @@ def order_item_descriptions(
     items: DataFrame,
     pizza_names: DataFrame,
     pizza_toppings: DataFrame,
-    max_inline_toppings: int = INLINE_ROW_LIMIT,
 ) -> DataFrame:
     """One row per order item: order_id, customer_id, pizza_id and a description such as
     'Meatlovers - Exclude Cheese, Bacon - Extra Bacon'; NULL when the pizza has no name."""
@@ -43,8 +41,7 @@ def order_item_descriptions(
         id_list("exclusions").alias("excluded"),
         id_list("extras").alias("extra"),
     )
-    named = name_arrays(changes, ["excluded", "extra"], pizza_toppings, "topping_id", "topping_name",
-                        max_inline_toppings)
+    named = name_arrays(changes, ["excluded", "extra"], pizza_toppings, "topping_id", "topping_name")
 
     def part(label: str, column: str) -> F.Column:
         return F.when(F.size(column) > 0, F.concat(F.lit(f" - {label} "), F.array_join(column, ", "))).otherwise("")
@@ -60,11 +57,10 @@ def item_ingredients(
     pizza_names: DataFrame,
     pizza_recipes: DataFrame,
     pizza_toppings: DataFrame,
-    max_inline_toppings: int = INLINE_ROW_LIMIT,
 ) -> DataFrame:
     """One row per order item with its ingredients in alphabetical order, doubled ones as '2x':
     'Meatlovers: 2xBacon, Beef, Cheese'.  NULL when the pizza has no name."""
-    recipes = bounded_broadcast(standard_toppings(pizza_recipes))
+    recipes = standard_toppings(pizza_recipes)
     standard = F.coalesce(F.col("__standard"), F.array().cast("array<int>"))
     portions = F.concat(F.array_except(standard, id_list("exclusions")), id_list("extras"))
     with_portions = (
@@ -77,8 +73,7 @@ def item_ingredients(
             F.transform("toppings", lambda t: F.size(F.filter("portions", lambda p: p == t))),
         )
     )
-    named = name_arrays(with_portions, ["toppings"], pizza_toppings, "topping_id", "topping_name",
-                        max_inline_toppings)
+    named = name_arrays(with_portions, ["toppings"], pizza_toppings, "topping_id", "topping_name")
     labelled = F.array_sort(
         F.transform(
             F.arrays_zip(F.col("toppings_names").alias("name"), F.col("counts").alias("count")),

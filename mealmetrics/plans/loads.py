@@ -1,9 +1,10 @@
 """Repeatable loads of the raw tables into typed catalog tables.
 
-Each table is dropped if present, declared with its fixed schema and filled
-by position with strict type conversion, so a rerun (also after a stop
-midway) leaves exactly one copy of every row, and a value that does not fit
-its column fails the load instead of turning into NULL.
+Each table is dropped if present, declared with its fixed schema at a folder of
+its own and filled by position with strict type conversion, in place of what
+the folder held.  So a rerun, also after a stop midway or in a new session,
+leaves exactly one copy of every row, and a value that does not fit its column
+fails the load instead of turning into NULL.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def load_tables(
     for name, df in tables.items():
         qualified = f"{namespace}.{name}"
         drop_table(spark, qualified)
-        create_table(spark, qualified, schemas[name])
-        append_rows(df, qualified)
+        create_table(spark, qualified, schemas[name], f"{location}/{name}" if location else None)
+        append_rows(df, qualified, replace=True)
         loaded.append((name, spark.table(qualified).count()))
     return spark.createDataFrame(loaded, LOAD_RESULT_SCHEMA)
 

@@ -70,7 +70,7 @@ def loyalty_report_run(
         ("loyalty_points", lambda: loyalty.loyalty_points(sales, menu)),
         ("member_points", lambda: loyalty.member_points(sales, menu, members)),
         ("promo_points", lambda: loyalty.promo_points(sales, menu, members)),
-        ("membership_ledger", lambda: loyalty.membership_ledger(sales, menu, members)),
+        ("membership_ledger", lambda: loyalty.membership_ledger(sales, menu, members).orderBy(*loyalty.ledger_order())),
     ]
     ranking = [
         (
@@ -131,24 +131,6 @@ def _row_counts_sql(statements: dict[str, str], prefix: str = "") -> str:
     return prefix + "\nUNION ALL ".join(parts)
 
 
-LOYALTY_REPORT_RUN_SQL = _row_counts_sql(
-    {
-        "customer_spend": loyalty.CUSTOMER_SPEND_SQL,
-        "visit_days": loyalty.VISIT_DAYS_SQL,
-        "first_purchases": loyalty.FIRST_PURCHASES_SQL,
-        "top_products": loyalty.TOP_PRODUCTS_SQL,
-        "favourite_products": loyalty.FAVOURITE_PRODUCTS_SQL,
-        "first_member_purchases": loyalty.FIRST_MEMBER_PURCHASES_SQL,
-        "last_pre_member_purchases": loyalty.LAST_PRE_MEMBER_PURCHASES_SQL,
-        "pre_member_totals": loyalty.PRE_MEMBER_TOTALS_SQL,
-        "loyalty_points": loyalty.LOYALTY_POINTS_SQL,
-        "member_points": loyalty.MEMBER_POINTS_SQL,
-        "promo_points": loyalty.PROMO_POINTS_SQL,
-        "membership_ledger": loyalty.MEMBERSHIP_LEDGER_SQL,
-        "member_purchase_ranking": loyalty.MEMBER_PURCHASE_RANKING_SQL,
-    }
-)
-
 DELIVERY_REPORT_RUN_SQL = _row_counts_sql(
     {
         "items_ordered": delivery.ITEMS_ORDERED_SQL,

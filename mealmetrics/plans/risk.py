@@ -56,11 +56,16 @@ def _with_prior_history(orders: DataFrame, who: str, prefix: str) -> DataFrame:
          / (F.coalesce(F.sum("__n").over(earlier), F.lit(0)) + 2.0)).alias(f"{prefix}_prior_rate"),
     )
     on = F.col(who).eqNullSafe(F.col("__who")) & (F.col("order_day") == F.col("__day"))
-    return orders.join(history, on=on, how="left").drop("__who", "__day")
+    unknown = {f"{prefix}_prior_orders": 0.0, f"{prefix}_prior_rate": 0.5}
+    return orders.join(history, on=on, how="left").drop("__who", "__day").fillna(unknown)
 
 
 def order_features(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """One row per order with its features and label (1 cancelled, 0 delivered, NULL unknown)."""
+    """One row per order with its features and label (1 cancelled, 0 delivered, NULL unknown).
+
+    An order without a time has no time of day or week (their features are 0)
+    and no earlier days to take a history from.
+    """
     items = clean_order_items(customer_orders).where(F.col("order_id").isNotNull())
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     orders = items.groupBy("order_id").agg(
@@ -78,7 +83,7 @@ def order_features(customer_orders: DataFrame, runner_orders: DataFrame) -> Data
             F.max(F.col("cancellation").isNotNull().cast("int")).alias("cancelled"),
         )
     )
-    base = orders.where(F.col("order_time").isNotNull()).join(outcomes, on="order_id", how="left")
+    base = orders.join(outcomes, on="order_id", how="left")
     hour = F.hour("order_time") + F.minute("order_time") / 60.0
     weekday = F.dayofweek("order_time") - 1
     return base.select(
@@ -88,10 +93,15 @@ def order_features(customer_orders: DataFrame, runner_orders: DataFrame) -> Data
         "order_time",
         F.to_date("order_time").alias("order_day"),
         "cancelled",
-        F.sin(hour * (2 * math.pi / 24)).alias("hour_sin"),
-        F.cos(hour * (2 * math.pi / 24)).alias("hour_cos"),
-        F.sin(weekday * (2 * math.pi / 7)).alias("weekday_sin"),
-        F.cos(weekday * (2 * math.pi / 7)).alias("weekday_cos"),
+        *[
+            F.coalesce(wave(part * (2 * math.pi / length)), F.lit(0.0)).alias(name)
+            for name, wave, part, length in (
+                ("hour_sin", F.sin, hour, 24),
+                ("hour_cos", F.cos, hour, 24),
+                ("weekday_sin", F.sin, weekday, 7),
+                ("weekday_cos", F.cos, weekday, 7),
+            )
+        ],
         F.col("items").cast("double").alias("items"),
         (F.col("__changed") / F.col("items")).alias("changed_share"),
     )
@@ -103,7 +113,7 @@ def cancellation_risk(
     reg_param: float = 0.01,
     max_iter: int = 100,
 ) -> DataFrame:
-    """Score every timed order's probability of cancellation.
+    """Score every order's probability of cancellation.
 
     Columns: order_id, customer_id, runner_id, order_time,
     cancel_probability, cancelled (the label, NULL when the order has no

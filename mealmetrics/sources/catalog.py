@@ -27,10 +27,15 @@ def create_namespace(spark: SparkSession, name: str, location: str | None = None
         spark.catalog.setCurrentDatabase(name)
 
 
-def create_table(spark: SparkSession, name: str, schema: T.StructType) -> None:
-    """Declare an empty Parquet table with a fixed schema; every column nullable."""
+def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
+    """Declare a Parquet table with a fixed schema; every column nullable.
+
+    With ``location`` the table is declared over that folder, whose files stay
+    when the table is dropped; else it is new and empty.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet{where}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -53,8 +58,11 @@ def strict_cast(col: Column, dtype: T.DataType, label: str) -> Column:
     ).otherwise(converted)
 
 
-def append_rows(df: DataFrame, name: str) -> None:
-    """Append ``df`` to table ``name`` by position, converting each column to the table's type."""
+def append_rows(df: DataFrame, name: str, replace: bool = False) -> None:
+    """Add ``df`` to table ``name`` by position, converting each column to the table's type.
+
+    With ``replace`` the rows take the place of all that the table held.
+    """
     spark = df.sparkSession
     target = spark.table(name).schema
     if len(target.fields) != len(df.columns):
@@ -65,7 +73,7 @@ def append_rows(df: DataFrame, name: str) -> None:
             for src, field in zip(df.columns, target.fields)
         ]
     )
-    typed.write.insertInto(name)
+    typed.write.insertInto(name, overwrite=replace)
 
 
 def stage_temp_table(df: DataFrame, name: str, folder: str) -> DataFrame:

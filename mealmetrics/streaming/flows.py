@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mealmetrics.operators.joins import bounded_broadcast
 from mealmetrics.plans import delivery, loyalty
 
 # Schemas of the states the update sinks hold.
@@ -117,7 +116,7 @@ def delivered_item_pairs(customer_orders: DataFrame, runner_orders: DataFrame) -
 
 def delivered_per_product_updates(delivered: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Running delivered pizzas per name from a stream of delivered items."""
-    names = bounded_broadcast(pizza_names.select("pizza_id", "pizza_name"))
+    names = pizza_names.select("pizza_id", "pizza_name")
     return (
         delivered.join(names, on="pizza_id", how="inner")
         .groupBy("pizza_name")
@@ -152,9 +151,7 @@ STREAM_DINER_INGEST_SQL = "SELECT customer_id, order_date, product_id FROM diner
 STREAM_CLEAN_ORDER_ITEMS_SQL = delivery.CLEAN_ORDER_ITEMS_SQL
 STREAM_CLEAN_DELIVERIES_SQL = delivery.CLEAN_DELIVERIES_SQL
 STREAM_CUSTOMER_SPEND_SQL = loyalty.CUSTOMER_SPEND_SQL
-STREAM_LOYALTY_POINTS_SQL = loyalty.LOYALTY_POINTS_SQL
 STREAM_VISIT_DAYS_SQL = loyalty.VISIT_DAYS_SQL
-STREAM_MEMBERSHIP_LEDGER_SQL = loyalty.MEMBERSHIP_LEDGER_SQL
 STREAM_RUNNER_DELIVERIES_SQL = delivery.DELIVERIES_PER_RUNNER_SQL
 STREAM_DELIVERED_PER_PRODUCT_SQL = delivery.DELIVERED_PER_PRODUCT_SQL
 STREAM_HOURLY_ORDER_VOLUME_SQL = """

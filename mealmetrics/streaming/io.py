@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from mealmetrics.operators.merge import DEFAULT_BUCKETS, merge_into_buckets, read_bucketed
 from mealmetrics.sources.schemas import ALL_TABLES
-from mealmetrics.sources.storage import is_complete, path_exists
+from mealmetrics.sources.storage import is_complete, path_exists, remove_own_folder
 
 
 def stream_table(
@@ -91,17 +91,21 @@ def run_upserts(
     Each micro-batch's changed rows are first written under
     ``<sink>/_batches/<id>``, so a replayed batch never re-runs the stateful
     plan, then merged into the bucketed table at ``sink`` with the batch id
-    as the merge label: a batch is applied exactly once.
+    as the merge label: a batch is applied exactly once.  The copy is removed
+    after that.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         label = f"batch-{batch_id:012d}"
         copy = f"{sink}/_batches/{label}"
-        if not is_complete(spark, copy):
+        copied_here = not is_complete(spark, copy)
+        if copied_here:
             batch.write.mode("overwrite").parquet(copy)
         rows = spark.read.schema(batch.schema).parquet(copy)
         merge_into_buckets(spark, sink, keys, rows.select(*keys), rows, label, buckets)
+        if copied_here:
+            remove_own_folder(spark, copy)
 
     writer = (
         updates.writeStream.outputMode("update")

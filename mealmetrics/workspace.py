@@ -14,26 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        # A single-machine session: its own temporary folder is shared by
-        # every task, so it is a valid checkpoint location.
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="mealmetrics-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables need a "
-            "shared folder every executor can reach"
-        )
-    return root.rstrip("/")
+    """The shared folder for stored results: the same for every session with the same settings.
+
+    This is ``spark.checkpoint.dir``, or where that is unset the warehouse
+    folder, so that a later session finds what an earlier one has left.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

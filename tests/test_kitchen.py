@@ -84,13 +84,11 @@ def ingredients(r, name, recipes, label):
     return (r.order_id, r.customer_id, r.pizza_id, f"{name}: " + ", ".join(lab for _, lab in labels))
 
 
-@pytest.mark.parametrize("inline", [10_000, 1])
-def test_descriptions(tables, inline):
-    got = kitchen.order_item_descriptions(tables["items"], tables["names"], tables["toppings"], inline)
+def test_descriptions(tables):
+    got = kitchen.order_item_descriptions(tables["items"], tables["names"], tables["toppings"])
     assert_same_bag(got.collect(), expected_rows(tables, describe))
 
 
-@pytest.mark.parametrize("inline", [10_000, 1])
-def test_ingredients(tables, inline):
-    got = kitchen.item_ingredients(tables["items"], tables["names"], tables["recipes"], tables["toppings"], inline)
+def test_ingredients(tables):
+    got = kitchen.item_ingredients(tables["items"], tables["names"], tables["recipes"], tables["toppings"])
     assert_same_bag(got.collect(), expected_rows(tables, ingredients))
