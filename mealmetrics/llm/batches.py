@@ -30,12 +30,16 @@ def map_batches(
 
     ``start`` runs once per task.  Its function takes the values of
     ``columns`` as lists and returns the output columns, which may hold more
-    or fewer rows.  Text columns named in ``as_bytes`` arrive as UTF-8 bytes.
+    or fewer rows.  If it has a method ``rest``, that gives the columns that are
+    left at the end of the task.  Text columns named in ``as_bytes`` arrive as UTF-8 bytes.
     """
     struct = _parse_datatype_string(schema)
     assert isinstance(struct, StructType)
     out = to_arrow_schema(struct)
 
+    def record_batch(made: Columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(made.get(f.name, []), type=f.type) for f in out], schema=out)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
@@ -45,9 +49,8 @@ def map_batches(
                     name: (part.column(i).cast(pa.binary()) if name in as_bytes else part.column(i)).to_pylist()
                     for i, name in enumerate(columns)
                 }
-                made = work(values)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(made[f.name], type=f.type) for f in out], schema=out
-                )
+                yield record_batch(work(values))
+        if hasattr(work, "rest"):
+            yield record_batch(work.rest())
 
     return df.select(*columns).mapInArrow(run, struct)

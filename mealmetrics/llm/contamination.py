@@ -9,9 +9,9 @@ offsets in the same posting, and no frequent word is ever listed.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import compress
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,18 +71,14 @@ def _postings(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
         wanted = Wanted(shared.value)
 
         def work(rows):
-            out = defaultdict(list)
-
-            def add(doc, crc, n, term=None, at=None, around=None):
-                for k, v in zip(("doc_id", "text_crc", "n_words", "term", "at", "around"), (doc, crc, n, term, at, around)):
-                    out[k].append(v)
-
+            found = []
             for doc, text in zip(rows["doc_id"], rows["text"]):
-                words, crc = words_of(text), zlib.crc32(text or b"")
-                add(doc, crc, len(words))
-                for at in np.flatnonzero(wanted(words)).tolist():
-                    add(doc, crc, len(words), words[at], at, words[max(0, at - window + 1) : at + window])
-            return out
+                words = words_of(text)
+                own = (doc, zlib.crc32(text or b""), len(words))
+                found.append((*own, None, None, None))
+                for at in compress(range(len(words)), wanted(words)):
+                    found.append((*own, words[at], at, words[max(0, at - window + 1) : at + window]))
+            return dict(zip(("doc_id", "text_crc", "n_words", "term", "at", "around"), zip(*found)))
 
         return work
 
@@ -104,7 +100,7 @@ def _match(around: list[bytes], before: int, item: list[bytes], item_before: int
         right += 1
     if left + right + 1 >= needed:
         return "phrase", left, right
-    if (Counter(around) & Counter(item)).total() >= needed:
+    if len(set(around).intersection(item)) >= needed:
         return "proximity", before, len(around) - before - 1
     return None
 
@@ -113,7 +109,7 @@ def passage_matches(postings: DataFrame, anchors: DataFrame, window: int) -> Dat
     """Where benchmark items match documents: ``kind`` is phrase or proximity, ``first`` to ``last`` are word numbers.
 
     A phrase match has a whole window word for word; a proximity match has as
-    many of the item's words within ``window - 1`` places, in any order.
+    many different words of the item within ``window - 1`` places, in any order.
     """
 
     def work(rows):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -50,23 +51,29 @@ def filter_of(terms: DataFrame):
     return terms.sparkSession.sparkContext.broadcast(np.packbits(bits).tobytes())
 
 
-def term_counts(docs: DataFrame, terms: DataFrame, once_per_document: bool = False) -> DataFrame:
-    """``n``, how often each of the ``terms`` (and a few others) stands in all ``docs``, or in how many of them."""
-    shared = filter_of(terms)
+class _Counts:
+    """Counts of the wanted words in one task's texts, given out once, or whenever there are very many."""
+
+    def __init__(self, bits: bytes, once_per_document: bool):
+        self.wanted, self.once_per_document = Wanted(bits), once_per_document
+        self.counts: Counter[bytes] = Counter()
 
-    def start():
-        wanted = Wanted(shared.value)
+    def __call__(self, rows: dict[str, list]) -> dict[str, list]:
+        batch: Counter[bytes] = Counter()
+        for text in rows["text"]:
+            words = words_of(text)
+            batch.update(set(words) if self.once_per_document else words)
+        for word in compress(batch, self.wanted(list(batch))):
+            self.counts[word] += batch[word]
+        return self.rest() if len(self.counts) > KNOWN_WORDS else {}
 
-        def work(rows):
-            counts = Counter()
-            for text in rows["text"]:
-                words = words_of(text)
-                counts.update(set(words) if once_per_document else words)
-            words = list(counts)
-            kept = [w for w, ok in zip(words, wanted(words)) if ok]
-            return {"term": kept, "n": [counts[w] for w in kept]}
+    def rest(self) -> dict[str, list]:
+        counts, self.counts = self.counts, Counter()
+        return {"term": list(counts), "n": list(counts.values())}
 
-        return work
 
-    partial = map_batches(docs, ["text"], "term binary, n bigint", start, as_bytes=["text"])
+def term_counts(docs: DataFrame, terms: DataFrame, once_per_document: bool = False) -> DataFrame:
+    """``n``, how often each of the ``terms`` (and a few others) stands in all ``docs``, or in how many of them."""
+    shared = filter_of(terms)
+    partial = map_batches(docs, ["text"], "term binary, n bigint", lambda: _Counts(shared.value, once_per_document), as_bytes=["text"])
     return partial.groupBy("term").agg(F.sum("n").alias("n"))
