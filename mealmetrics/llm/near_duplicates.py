@@ -64,7 +64,7 @@ def _meeting_variant(a: Column, b: Column) -> Column:
 
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
-    """Each pair of fingerprints at most ``MAX_DISTANCE`` bits apart, once, as ``a`` < ``b``."""
+    """Pairs of fingerprints at most ``MAX_DISTANCE`` bits apart, as ``a`` < ``b``; hardly any comes twice."""
     emitted = distinct.select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
     left, right = emitted.alias("l"), emitted.alias("r")
     a, b = F.col("l.fingerprint"), F.col("r.fingerprint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mealmetrics.llm.batches import map_batches
 from mealmetrics.llm.numbering import numbered
-from mealmetrics.llm.tokens import WordIds
+from mealmetrics.llm.tokens import word_ids
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: in
     end = end_id.to_bytes(4, "little")
 
     def start():
-        encode = WordIds(shared.value)
+        encode = word_ids(shared.value)
 
         def work(rows):
             out = defaultdict(list)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 import regex
@@ -30,7 +31,8 @@ _IRREGULAR = re.compile(f"[{SPACE}][{SPACE}]|[\t\x0b-\r{_RARE_SPACE}]")
 #: Scripts whose letters and digits every Unicode version classes alike.
 _LATIN = re.compile("[\x00-\u024f]*")
 
-CACHED_WORDS = 500_000
+#: Words that a worker process remembers, over all its tasks.
+CACHED_WORDS = 1_000_000
 
 
 def words_of(text: str) -> list[str]:
@@ -243,6 +245,17 @@ class PrefixCounts:
         return np.frombuffer(self.cache.joined(words_of(text or "")), np.int8)
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """One encoder for all tasks of a worker process."""
+    return WordIds(tokenizer_json)
+
+
+@lru_cache(maxsize=1)
+def prefix_counts(tokenizer_json: str) -> PrefixCounts:
+    return PrefixCounts(tokenizer_json)
+
+
 def longest_prefix(steps: np.ndarray, limit: int) -> int:
     """Characters of the longest prefix with at most ``limit`` tokens."""
     within = np.flatnonzero(np.cumsum(steps, dtype=np.int64) <= limit)
@@ -263,7 +276,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int, keep_steps: b
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def start():
-        count = PrefixCounts(shared.value)
+        count = prefix_counts(shared.value)
 
         def work(rows):
             texts = [t or "" for t in rows["text"]]
