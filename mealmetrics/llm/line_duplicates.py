@@ -11,6 +11,7 @@ of lines has two different words with the same hash.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import log2
 
 from pyspark.sql import Column, DataFrame, Window
@@ -50,40 +51,62 @@ def _frequency_levels(lines: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, levels))), " ").cast("array<int>")
 
 
-def _classes(lines: DataFrame) -> DataFrame:
-    """One row per distinct set of words: ``class`` (in the order of first lines), first line, lines and words."""
+def _classes(lines: DataFrame, levels: Column) -> DataFrame:
+    """One row per distinct set of words.
+
+    ``doc`` and ``line`` say where it stands first, which also identifies it;
+    ``lines`` how many lines have it; ``words`` come rarest first.
+    """
+    rarest_first = F.sort_array(F.transform("words", lambda w: F.struct(F.get(levels, _slot(w)), w.alias("word"))))
+
+    def flip(sketch: Column, word: Column) -> Column:
+        bit = F.pmod(F.shiftright(word, 14), F.lit(64))
+        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
     return (
         lines.groupBy(F.xxhash64("words").alias("set_hash"))
         .agg(
-            F.min(F.struct("doc_id", "line")).alias("first"),
+            F.min(F.struct(_place(F.col("doc_id")).alias("doc"), "line")).alias("first"),
             F.count(F.lit(1)).alias("lines"),
             F.first("words").alias("words"),
         )
         .where(F.size("words") >= MIN_WORDS)
-        .orderBy("first")
-        .select(F.monotonically_increasing_id().alias("class"), "*")
+        .select(
+            "first.*",
+            "set_hash",
+            "lines",
+            F.aggregate("words", F.lit(0).cast("long"), flip).alias("sketch"),
+            F.transform(rarest_first, lambda p: p["word"]).alias("words"),
+        )
     )
 
 
-def _postings(classes: DataFrame, levels: Column) -> DataFrame:
-    """The index: each class under its rarest words, with what the filters need."""
+def _place(doc_id: Column) -> Column:
+    """Ids as places in the corpus: a null id comes before all others."""
+    return F.coalesce(doc_id, F.lit(-(1 << 63)).cast("long"))
+
+
+def _postings(classes: DataFrame) -> DataFrame:
+    """The index: each class under its rarest words, with what the filters need.
+
+    It has no lambda functions, and says itself that nothing in it is null, so
+    that Spark sees where a plan uses it again and exchanges it once.
+    """
     size = F.size("words")
-    rarest_first = F.sort_array(F.transform("words", lambda w: F.struct(F.get(levels, _slot(w)), w.alias("word"))))
-    prefix = F.slice(rarest_first, F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
+    index = classes.select("doc", "line", size.alias("size"), "sketch", F.posexplode(prefix).alias("at", "word"))
+    return index.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in (*_INDEXED[:-1], "word")]))
 
-    def flip(sketch: Column, word: Column) -> Column:
-        bit = F.pmod(F.shiftright(word, 14), F.lit(64))
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-    return classes.select(
-        "class",
-        size.cast("short").alias("size"),
-        F.aggregate("words", F.lit(0).cast("long"), flip).alias("sketch"),
-        F.posexplode(F.transform(prefix, lambda p: p["word"])).alias("at", "word"),
-    )
+_INDEXED = ("doc", "line", "size", "sketch", "at")
+
+
+def _columns(prefix: str) -> dict[str, Column]:
+    return {c: F.col(prefix + c) for c in _INDEXED}
 
 
-_INDEXED = ("class", "size", "sketch", "at")
+def _earlier(a: dict[str, Column], b: dict[str, Column]) -> Column:
+    return (a["doc"] < b["doc"]) | ((a["doc"] == b["doc"]) & (a["line"] < b["line"]))
 
 
 def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
@@ -101,41 +124,43 @@ def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
     )
 
 
+def _pair(later: str, earlier: str) -> list[Column]:
+    return [
+        F.col(f"{later}doc").alias("doc"), F.col(f"{later}line").alias("line"),
+        F.col(f"{earlier}doc").alias("earlier_doc"), F.col(f"{earlier}line").alias("earlier_line"),
+    ]
+
+
 def _met(later: DataFrame, index: DataFrame) -> DataFrame:
     """Pairs of a class in ``later`` and an earlier one that meet in the index and may match."""
-    a, b = later.alias("a"), index.alias("b")
-    return a.join(
-        b,
-        (F.col("a.word") == F.col("b.word"))
-        & (F.col("a.class") > F.col("b.class"))
-        & _may_match({c: F.col(f"a.{c}") for c in _INDEXED}, {c: F.col(f"b.{c}") for c in _INDEXED}),
-    ).select(F.col("a.class").alias("later"), F.col("b.class").alias("earlier"))
+    a, b = _columns("a."), _columns("b.")
+    met = (F.col("a.word") == F.col("b.word")) & _earlier(b, a) & _may_match(a, b)
+    return later.alias("a").join(index.alias("b"), met).select(*_pair("a.", "b."))
 
 
 def _first_candidates(index: DataFrame) -> DataFrame:
-    """Pairs to compare first; ``more`` marks those whose ``later`` class may have others.
+    """Pairs to compare first; ``more`` marks those whose later class may have others.
 
     A class that may match the earliest one under a word is compared with that
     one alone, so that a large group of near copies gives few pairs.
     """
-    bucket = Window.partitionBy("word").orderBy("class")
-    led = index.withColumn("lead", F.first(F.struct(*_INDEXED)).over(bucket)).withColumn(
-        "led",
-        (F.col("lead.class") < F.col("class"))
-        & _may_match({c: F.col(c) for c in _INDEXED}, {c: F.col("lead")[c] for c in _INDEXED}),
+    bucket = Window.partitionBy("word").orderBy("doc", "line")
+    own, lead = _columns(""), _columns("lead_")
+    led = index.select("*", *[F.first(c).over(bucket).alias(f"lead_{c}") for c in _INDEXED]).withColumn(
+        "led", _earlier(lead, own) & _may_match(own, lead)
     )
-    leads = led.where("led").select(F.col("class").alias("later"), F.col("lead.class").alias("earlier"), F.lit(1).alias("more"))
-    others = _met(led.where("not led"), led).withColumn("more", F.lit(0))
-    return leads.union(others).groupBy("later", "earlier").agg(F.max("more").alias("more"))
+    leads = led.where("led").select(*_pair("", "lead_"), F.lit(1).alias("more"))
+    others = _met(led.where("not led"), index).withColumn("more", F.lit(0))
+    return leads.union(others).groupBy(*leads.columns[:-1]).agg(F.max("more").alias("more"))
 
 
 def _compared(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """``pairs`` with ``similar``: whether their words are the same in at least four of five cases."""
-    words = classes.select("class", "words")
-    a, b = words.toDF("later", "later_words"), words.toDF("earlier", "earlier_words")
-    common = F.size(F.array_intersect("later_words", "earlier_words"))
-    return pairs.join(a, "later").join(b, "earlier").select(
-        *pairs.columns, (9 * common >= 4 * (F.size("later_words") + F.size("earlier_words"))).alias("similar")
+    own = classes.select("doc", "line", "words")
+    earlier = own.toDF("earlier_doc", "earlier_line", "earlier_words")
+    common = F.size(F.array_intersect("words", "earlier_words"))
+    return pairs.join(own, ["doc", "line"]).join(earlier, ["earlier_doc", "earlier_line"]).select(
+        *pairs.columns, (9 * common >= 4 * (F.size("words") + F.size("earlier_words"))).alias("similar")
     )
 
 
@@ -153,26 +178,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = _lines(docs)
-    levels = _frequency_levels(lines)
-    classes = write_table(_classes(lines), fresh_folder(spark, "line_classes"))
-    index = _postings(classes, levels)
+    classes = write_table(_classes(lines, _frequency_levels(lines)), fresh_folder(spark, "line_classes"))
+    index = _postings(classes)
     compared = write_table(_compared(_first_candidates(index), classes), fresh_folder(spark, "line_pairs"))
     left = write_table(
-        compared.groupBy("later").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
-        .where("more = 1 and not similar").select(F.col("later").alias("class")),
+        compared.groupBy("doc", "line").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
+        .where("more = 1 and not similar").select("doc", "line"),
         fresh_folder(spark, "line_classes_left"),
     )
-    others = _met(_postings(classes.join(left, "class", "left_semi"), levels), index).distinct()
-    similar = compared.where("similar").select("later").union(_compared(others, classes).where("similar").select("later"))
+    others = _met(_postings(classes.join(left, ["doc", "line"], "left_semi")), index).distinct()
+    similar = compared.where("similar").union(_compared(others.withColumn("more", F.lit(0)), classes).where("similar"))
     decided = (
-        classes.join(similar.distinct(), F.col("class") == F.col("later"), "left")
-        .where("later is not null or lines > 1")
-        .select("set_hash", "first", F.col("later").isNotNull().alias("all"))
+        classes.drop("words").join(similar.select("doc", "line", F.lit(True).alias("all")).distinct(), ["doc", "line"], "left")
+        .where("all or lines > 1")
+        .select("set_hash", "doc", F.col("line").alias("first_line"), "all")
     )
+    first = (_place(F.col("doc_id")) == F.col("doc")) & (F.col("line") == F.col("first_line"))
     return (
         lines.select("doc_id", "line", F.xxhash64("words").alias("set_hash"))
         .join(decided, "set_hash")
-        .where(F.col("all") | (F.struct("doc_id", "line") != F.col("first")))
+        .where(F.col("all").isNotNull() | ~first)
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("line")).alias("repeated"))
     )
