@@ -3,7 +3,7 @@
 A passage of ``LENGTH`` bytes is looked up by the suffix that starts at its
 anchor: the place in it where a hash of the next ``GRAM`` bytes is least.
 Equal passages have equal anchors, and neighbouring passages mostly share one,
-so one suffix in about 85 is enough.  Suffixes whose first bytes are nowhere
+so one suffix in about 70 is enough.  Suffixes whose first bytes are nowhere
 else are left out.  The others are sorted by each task into runs, exchanged
 front-coded, and merged.  In the merged order, passages that begin ``d`` bytes
 before their anchor are equal if the suffixes between them share
@@ -28,7 +28,7 @@ from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
 LENGTH = 200
-GRAM = 32
+GRAM = 64
 #: Bytes whose anchors are found at once; bounds the memory of a very long text.
 CHUNK = 1 << 20
 #: Bits of the filter of anchors that occur repeatedly.  Its size is fixed: with more anchors it lets more through.
