@@ -3,7 +3,7 @@
 A line is the set of its words.  Two sets with eight tenths in common share
 one of their rarest words, so each distinct set is indexed under a short prefix
 of its words, rarest first.  Pairs that meet there must also fit in length,
-position and a 64-bit parity sketch before their words are compared.
+position and a 128-bit parity sketch before their words are compared.
 
 Words are compared by their 32-bit hashes: fewer than one in a million pairs
 of lines has two different words with the same hash.
@@ -59,10 +59,6 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
     """
     rarest_first = F.sort_array(F.transform("words", lambda w: F.struct(F.get(levels, _slot(w)), w.alias("word"))))
 
-    def flip(sketch: Column, word: Column) -> Column:
-        bit = F.pmod(F.shiftright(word, 14), F.lit(64))
-        return sketch.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-
     return (
         lines.groupBy(F.xxhash64("words").alias("set_hash"))
         .agg(
@@ -75,12 +71,23 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
             "first.*",
             "set_hash",
             "lines",
-            F.aggregate("words", F.lit(0).cast("long"), flip).alias("sketch"),
+            _parities(0).alias("sketch"),
+            _parities(1).alias("sketch_2"),
             F.transform(rarest_first, lambda p: p["word"]).alias("words"),
         )
     )
 
 
+def _parities(half: int) -> Column:
+    """One half of a sketch of 128 bits, each of which every word that falls to it flips."""
+
+    def flip(sketch: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(word, 14), F.lit(64)))
+        return F.when(F.pmod(F.shiftright(word, 20), F.lit(2)) == half, sketch.bitwiseXOR(bit)).otherwise(sketch)
+
+    return F.aggregate("words", F.lit(0).cast("long"), flip)
+
+
 def _place(doc_id: Column) -> Column:
     """Ids as places in the corpus: a null id comes before all others."""
     return F.coalesce(doc_id, F.lit(-(1 << 63)).cast("long"))
@@ -94,11 +101,11 @@ def _postings(classes: DataFrame) -> DataFrame:
     """
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
-    index = classes.select("doc", "line", size.alias("size"), "sketch", F.posexplode(prefix).alias("at", "word"))
+    index = classes.select("doc", "line", size.alias("size"), "sketch", "sketch_2", F.posexplode(prefix).alias("at", "word"))
     return index.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in (*_INDEXED[:-1], "word")]))
 
 
-_INDEXED = ("doc", "line", "size", "sketch", "at")
+_INDEXED = ("doc", "line", "size", "sketch", "sketch_2", "at")
 
 
 def _columns(prefix: str) -> dict[str, Column]:
@@ -113,14 +120,15 @@ def _may_match(a: dict[str, Column], b: dict[str, Column]) -> Column:
     """Length, positional and sketch filters for two sets that share the words at their positions ``at``.
 
     They have at most the fewer words before that one in common, and the fewer
-    from it on; and every word in only one of them flips one bit of a sketch.
+    from it on; and every word in only one of them flips one bit of the sketch.
     """
     total = a["size"] + b["size"]
     common = F.least(a["at"], b["at"]) + F.least(a["size"] - a["at"], b["size"] - b["at"])
+    flipped = sum(F.bit_count(a[s].bitwiseXOR(b[s])) for s in ("sketch", "sketch_2"))
     return (
         (5 * F.least(a["size"], b["size"]) >= 4 * F.greatest(a["size"], b["size"]))
         & (9 * common >= 4 * total)
-        & (9 * F.bit_count(a["sketch"].bitwiseXOR(b["sketch"])) <= total)
+        & (9 * flipped <= total)
     )
 
 
@@ -156,11 +164,14 @@ def _first_candidates(index: DataFrame) -> DataFrame:
 
 def _compared(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """``pairs`` with ``similar``: whether their words are the same in at least four of five cases."""
-    own = classes.select("doc", "line", "words")
-    earlier = own.toDF("earlier_doc", "earlier_line", "earlier_words")
-    common = F.size(F.array_intersect("words", "earlier_words"))
-    return pairs.join(own, ["doc", "line"]).join(earlier, ["earlier_doc", "earlier_line"]).select(
-        *pairs.columns, (9 * common >= 4 * (F.size("words") + F.size("earlier_words"))).alias("similar")
+    own = classes.select("doc", "line", "words").where("doc is not null and line is not null")
+    a, b = own.alias("a"), own.alias("b")
+    common = F.size(F.array_intersect("a.words", "b.words"))
+    return (
+        pairs.alias("p")
+        .join(a, (F.col("p.doc") == F.col("a.doc")) & (F.col("p.line") == F.col("a.line")))
+        .join(b, (F.col("p.earlier_doc") == F.col("b.doc")) & (F.col("p.earlier_line") == F.col("b.line")))
+        .select("p.*", (9 * common >= 4 * (F.size("a.words") + F.size("b.words"))).alias("similar"))
     )
 
 
@@ -186,7 +197,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where("more = 1 and not similar").select("doc", "line"),
         fresh_folder(spark, "line_classes_left"),
     )
-    others = _met(_postings(classes.join(left, ["doc", "line"], "left_semi")), index).distinct()
+    # stored first, so that Spark knows how few these are and leaves the index where it is
+    open_postings = write_table(
+        _postings(classes.join(left, ["doc", "line"], "left_semi")), fresh_folder(spark, "line_postings_left")
+    )
+    others = _met(open_postings, index).distinct()
     similar = compared.where("similar").union(_compared(others.withColumn("more", F.lit(0)), classes).where("similar"))
     decided = (
         classes.drop("words").join(similar.select("doc", "line", F.lit(True).alias("all")).distinct(), ["doc", "line"], "left")
