@@ -21,6 +21,7 @@ from mealmetrics.plans import (
     kitchen,
     loads,
     loyalty,
+    planning,
     report_runs,
     risk,
     segments,
@@ -279,6 +280,22 @@ def product_affinity(spark: SparkSession, root: str) -> DataFrame:
     return diner_reports.product_affinity(sales, menu)
 
 
+# --------------------------------------------------------------------------- planning
+
+def delivery_fee_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return planning.delivery_fee_revenue(
+        *read_tables(spark, root, "customer_orders", "runner_orders", "pizza_prices")
+    )
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return planning.customer_retention(read_table(spark, root, "diner_sales"))
+
+
+def peak_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return planning.peak_deliveries(read_table(spark, root, "runner_orders"))
+
+
 # --------------------------------------------------------------------------- integrity
 
 def diner_integrity_report(spark: SparkSession, root: str) -> DataFrame:

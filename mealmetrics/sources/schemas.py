@@ -56,6 +56,10 @@ PIZZA_RECIPES = _schema(
     ("pizza_id", T.IntegerType()),
     ("toppings", T.StringType()),
 )
+PIZZA_PRICES = _schema(
+    ("pizza_id", T.LongType()),
+    ("price", T.IntegerType()),
+)
 PIZZA_TOPPINGS = _schema(
     ("topping_id", T.IntegerType()),
     ("topping_name", T.StringType()),
@@ -74,4 +78,4 @@ DELIVERY_TABLES = {
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,
 }
-ALL_TABLES = {**DINER_TABLES, **DELIVERY_TABLES}
+ALL_TABLES = {**DINER_TABLES, **DELIVERY_TABLES, "pizza_prices": PIZZA_PRICES}
