@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
-#: A line of fewer different words is too short to count as a repetition.
-MIN_WORDS = 5
+#: Sets of fewer words are similar only if they are equal, which their hash tells; they are not indexed.
+MIN_INDEXED = 4
 #: Word frequencies are summed in this many slots; a frequent word makes its slot-mates seem frequent.
 SLOTS = 1 << 14
 
@@ -66,7 +66,7 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.first("words").alias("words"),
         )
-        .where(F.size("words") >= MIN_WORDS)
+        .where(F.size("words") > 0)
         .select(
             "first.*",
             "set_hash",
@@ -182,16 +182,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     with such lines.  Lines come in the order of ``doc_id``
     (nulls first) and of their place in the text.  A line goes if any earlier
     line, removed or not, has at least four fifths of all their words in common
-    with it; copies of a line keep the first.  Lines of fewer than
-    ``MIN_WORDS`` different words, and null texts, are left alone.  Rows that
+    with it; copies of a line keep the first.  Lines without words, and null
+    texts, are left alone.  Rows that
     repeat a ``doc_id`` are one document: equal line numbers don't repeat
     each other.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
     classes = write_table(_classes(lines, _frequency_levels(lines)), fresh_folder(spark, "line_classes"))
-    index = _postings(classes)
-    compared = write_table(_compared(_first_candidates(index), classes), fresh_folder(spark, "line_pairs"))
+    comparable = classes.where(F.size("words") >= MIN_INDEXED)
+    index = _postings(comparable)
+    compared = write_table(_compared(_first_candidates(index), comparable), fresh_folder(spark, "line_pairs"))
     left = write_table(
         compared.groupBy("doc", "line").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
         .where("more = 1 and not similar").select("doc", "line"),
@@ -199,10 +200,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     # stored first, so that Spark knows how few these are and leaves the index where it is
     open_postings = write_table(
-        _postings(classes.join(left, ["doc", "line"], "left_semi")), fresh_folder(spark, "line_postings_left")
+        _postings(comparable.join(left, ["doc", "line"], "left_semi")), fresh_folder(spark, "line_postings_left")
     )
     others = _met(open_postings, index).distinct()
-    similar = compared.where("similar").union(_compared(others.withColumn("more", F.lit(0)), classes).where("similar"))
+    similar = compared.where("similar").union(_compared(others.withColumn("more", F.lit(0)), comparable).where("similar"))
     decided = (
         classes.drop("words").join(similar.select("doc", "line", F.lit(True).alias("all")).distinct(), ["doc", "line"], "left")
         .where("all or lines > 1")

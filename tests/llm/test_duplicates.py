@@ -104,9 +104,9 @@ def test_lines_that_nearly_repeat_an_earlier_one(spark):
         kept = []
         for line in text.split("\n") if text is not None else []:
             own = set(words(line))
-            if len(own) < 5 or not any(5 * len(own & s) >= 4 * len(own | s) for s in seen):
+            if not own or not any(5 * len(own & s) >= 4 * len(own | s) for s in seen):
                 kept.append(line)
-            if len(own) >= 5:
+            if own:
                 seen.append(own)
         expected[doc] = None if text is None else "\n".join(kept)
     docs = table(spark, rows)
@@ -116,6 +116,13 @@ def test_lines_that_nearly_repeat_an_earlier_one(spark):
     assert without_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_short_lines_repeat_too(spark):
+    rows = [(1, "All rights reserved.\none two three four five\n著作権所有\nOK"), (2, "All rights reserved.\n著作権所有\nfine"),
+            (3, "one two three four\n\nOK then"), (4, "one two three\nOK")]
+    got = {r.doc_id: r.text for r in without_repeated_lines(table(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "fine", 3: "\nOK then", 4: "one two three"}
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     rnd = random.Random(2)
     for _ in range(300):

@@ -35,3 +35,10 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch_dir):
     empty = docs.limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, scratch_dir).count() == 0
+
+
+def test_a_copy_leaves_no_short_lines_behind(spark):
+    text = "a first line of seven different words\nThe end.\nAll rights reserved."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "something else")], "doc_id bigint, text string")
+    left = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in left.collect()} == {1: text, 3: "something else"}
