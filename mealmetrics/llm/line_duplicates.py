@@ -29,10 +29,18 @@ SLOTS = 1 << 14
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line`` (its number from 0) and the set of hashed ``words`` of every line."""
+    """The set of hashed ``words`` of every line, with its ``doc_id``, ``text_hash`` and ``number`` from 0.
+
+    ``line`` is its place among the lines of all texts with that ``doc_id``:
+    the number counted on from half the text's hash, which can't overflow.
+    """
     words = F.array_remove(F.split("content", r"[\x20\x09-\x0D]+"), "")
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
-        "doc_id", "line", F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w)))).alias("words")
+    numbered = docs.select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("number", "content")
+    )
+    return numbered.select(
+        "doc_id", "text_hash", "number", (F.shiftright("text_hash", 1) + F.col("number")).alias("line"),
+        F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w)))).alias("words"),
     )
 
 
@@ -178,14 +186,14 @@ def _compared(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Numbers (from 0) of the lines of ``docs`` that nearly repeat an earlier one.
 
-    Returns ``doc_id`` and ``repeated``, an ascending array, for every document
-    with such lines.  Lines come in the order of ``doc_id``
-    (nulls first) and of their place in the text.  A line goes if any earlier
-    line, removed or not, has at least four fifths of all their words in common
-    with it; copies of a line keep the first.  Lines without words, and null
-    texts, are left alone.  Rows that
-    repeat a ``doc_id`` are one document: equal line numbers don't repeat
-    each other.
+    Returns ``doc_id``, ``text_hash`` and ``repeated``, an ascending array, for
+    every document with such lines.  Lines come in the order of ``doc_id``
+    (nulls first), of the text's hash where texts share an id, and of their
+    place in the text.  A line goes if any earlier line, removed or not, has at
+    least four fifths of all their words in common with it; copies of a line
+    keep the first.  Lines without words, and null texts, are left alone.  Rows
+    that repeat both ``doc_id`` and text are one document: equal line numbers
+    don't repeat each other.
     """
     spark = docs.sparkSession
     lines = _lines(docs)
@@ -211,11 +219,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     first = (_place(F.col("doc_id")) == F.col("doc")) & (F.col("line") == F.col("first_line"))
     return (
-        lines.select("doc_id", "line", F.xxhash64("words").alias("set_hash"))
+        lines.select("doc_id", "text_hash", "number", "line", F.xxhash64("words").alias("set_hash"))
         .join(decided, "set_hash")
         .where(F.col("all").isNotNull() | ~first)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set("line")).alias("repeated"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.sort_array(F.collect_set("number")).alias("repeated"))
     )
 
 
@@ -224,10 +232,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     ``__n_lines`` and ``__n_removed`` are added: lines before, and removed.
     """
-    found = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("repeated").alias("__repeated"))
+    found = repeated_lines(docs).select(
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
     lines = F.split("text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__repeated", i)), "\n")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("__id")), "left").select(
+    return docs.join(found, same, "left").select(
         *[
             F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
             for c in docs.columns

@@ -123,6 +123,14 @@ def test_short_lines_repeat_too(spark):
     assert got == {1: rows[0][1], 2: "fine", 3: "\nOK then", 4: "one two three"}
 
 
+def test_lines_of_texts_that_share_an_id(spark):
+    known = "one two three four five six"
+    for doc in (None, 7):
+        rows = [(-5 if doc else None, f"{known}\nunique to the first"), (doc, f"a b c\n{known}"), (doc, "d e f\nonly here"), (doc, f"g h i\n{known}")]
+        got = [r.text for r in without_repeated_lines(table(spark, rows)).collect()]
+        assert sorted(line for text in got for line in text.split("\n")) == sorted({line for _, t in rows for line in t.split("\n")})
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     rnd = random.Random(2)
     for _ in range(300):
