@@ -36,23 +36,23 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
     return cleaned.select(*[length if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
+def _having(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with those ``found`` by id and text, as ids may be null or repeated."""
+    keys = found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
+    return docs.withColumn("__text_hash", F.xxhash64("text")).join(keys, same, how)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group; a row repeated in full stays once."""
-    kept = near_duplicates(docs, words_in_shingle=4).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = kept.select(F.col("doc_id").alias("__id")).distinct()
-    return (
-        docs.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-        .withColumn("__crc", F.crc32("text"))
-        .dropDuplicates(["doc_id", "__crc"])
-        .select(*docs.columns)
-    )
+    first = near_duplicates(docs, words_in_shingle=4).where("first")
+    return _having(docs, first, "left_semi").dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no ten consecutive words with a benchmark item."""
     leaks = contaminated_documents(docs, read(spark, root, "benchmark"), window=10).where("n_hit > 0")
-    ids = leaks.select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
+    return _having(docs, leaks, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

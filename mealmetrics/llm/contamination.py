@@ -72,19 +72,19 @@ def _postings(docs: DataFrame, terms: DataFrame, window: int) -> DataFrame:
 
         def work(rows):
             found = []
-            for doc, text in zip(rows["doc_id"], rows["text"]):
+            for doc, text_hash, text in zip(rows["doc_id"], rows["text_hash"], rows["text"]):
                 words = words_of(text)
-                own = (doc, zlib.crc32(text or b""), len(words))
+                own = (doc, text_hash, len(words))
                 found.append((*own, None, None, None))
                 for at in compress(range(len(words)), wanted(words)):
                     found.append((*own, words[at], at, words[max(0, at - window + 1) : at + window]))
-            return dict(zip(("doc_id", "text_crc", "n_words", "term", "at", "around"), zip(*found)))
+            return dict(zip(("doc_id", "text_hash", "n_words", "term", "at", "around"), zip(*found)))
 
         return work
 
     return map_batches(
-        docs, ["doc_id", "text"],
-        "doc_id bigint, text_crc bigint, n_words bigint, term binary, at int, around array<binary>",
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), ["doc_id", "text", "text_hash"],
+        "doc_id bigint, text_hash bigint, n_words bigint, term binary, at int, around array<binary>",
         start, as_bytes=["text"],
     )
 
@@ -114,19 +114,19 @@ def passage_matches(postings: DataFrame, anchors: DataFrame, window: int) -> Dat
 
     def work(rows):
         out = defaultdict(list)
-        for doc, crc, item, at, around, item_around, item_before, needed in zip(*(rows[c] for c in columns)):
+        for doc, text_hash, item, at, around, item_around, item_before, needed in zip(*(rows[c] for c in columns)):
             found = _match(around, min(at, window - 1), item_around, item_before, needed)
             if found:
                 kind, left, right = found
-                row = (doc, crc, item, kind, at - left, at + right)
-                for k, v in zip(("doc_id", "text_crc", "item_id", "kind", "first", "last"), row):
+                row = (doc, text_hash, item, kind, at - left, at + right)
+                for k, v in zip(("doc_id", "text_hash", "item_id", "kind", "first", "last"), row):
                     out[k].append(v)
-        return {k: out[k] for k in ("doc_id", "text_crc", "item_id", "kind", "first", "last")}
+        return {k: out[k] for k in ("doc_id", "text_hash", "item_id", "kind", "first", "last")}
 
-    columns = ["doc_id", "text_crc", "item_id", "at", "around", "item_around", "item_before", "needed"]
+    columns = ["doc_id", "text_hash", "item_id", "at", "around", "item_around", "item_before", "needed"]
     return map_batches(
         postings.join(anchors, "term"), columns,
-        "doc_id bigint, text_crc bigint, item_id string, kind string, first int, last int", lambda: work,
+        "doc_id bigint, text_hash bigint, item_id string, kind string, first int, last int", lambda: work,
     )
 
 
@@ -146,7 +146,7 @@ def _covered(spans: Column) -> Column:
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Look for every ``window`` consecutive words of each benchmark item in all ``docs``.
 
-    Returns one row per document: ``doc_id``, ``n_words``, ``n_hit`` (words
+    Returns one row per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words
     inside any match), ``items`` (sorted ids of the items found, as strings)
     and ``near_items`` (ids of items with a proximity match only).  An item of
     fewer words is one window; one without words, null included, is never
@@ -161,16 +161,17 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     index = write_table(_postings(docs, anchors.select("term"), window), fresh_folder(spark, "postings"))
     matches = passage_matches(index.where("term is not null"), anchors, window)
     phrase = F.col("kind") == "phrase"
-    found = matches.groupBy(F.col("doc_id").alias("d"), F.col("text_crc").alias("c")).agg(
+    found = matches.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).agg(
         _covered(F.array_sort(F.collect_set(F.when(phrase, F.struct("first", "last"))))).alias("n_hit"),
         F.array_sort(F.collect_set(F.when(phrase, F.col("item_id")))).alias("items"),
         F.array_sort(F.collect_set("item_id")).alias("all_items"),
     )
     none = F.array().cast("array<string>")
     return index.where("term is null").join(
-        found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_crc") == F.col("c")), "left"
+        found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")), "left"
     ).select(
         "doc_id",
+        "text_hash",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", none).alias("items"),

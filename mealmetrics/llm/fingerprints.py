@@ -7,6 +7,7 @@ from itertools import islice
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mealmetrics.llm.batches import map_batches
 
@@ -35,12 +36,16 @@ def fingerprint(text: bytes | None, words_in_shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, words_in_shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of every row of ``docs``."""
 
     def work(rows):
         return {
             "doc_id": rows["doc_id"],
+            "text_hash": rows["text_hash"],
             "fingerprint": [fingerprint(t, words_in_shingle) for t in rows["text"]],
         }
 
-    return map_batches(docs, ["doc_id", "text"], "doc_id bigint, fingerprint bigint", lambda: work, as_bytes=["text"])
+    return map_batches(
+        docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), ["doc_id", "text", "text_hash"],
+        "doc_id bigint, text_hash bigint, fingerprint bigint", lambda: work, as_bytes=["text"],
+    )

@@ -80,19 +80,27 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
 def near_duplicates(docs: DataFrame, words_in_shingle: int = 4) -> DataFrame:
     """Group all ``docs`` by chains of fingerprints at most four bits apart.
 
-    Returns one row per row of ``docs``: ``doc_id``, ``fingerprint`` (a signed
-    number) and ``component_id``, the smallest ``doc_id`` of its group.  Texts
-    without words, null ones included, share fingerprint zero.  A group whose
-    ids are all null has a null ``component_id``.
+    Returns one row per row of ``docs``: ``doc_id``, ``text_hash``,
+    ``fingerprint`` (a signed number), ``component_id``, the smallest
+    ``doc_id`` of its group, and ``first``, whether it is the document that
+    stands for the group: the one with that id and, if several texts share it,
+    the smallest hash.  Texts without words, null ones included, share
+    fingerprint zero.  A group whose ids are all null has a null
+    ``component_id``.  Rows that repeat both id and text are one document.
     """
     spark = docs.sparkSession
     stored = write_table(fingerprints(docs, words_in_shingle), fresh_folder(spark, "fingerprints"))
-    distinct = stored.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
+    by_id = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    distinct = stored.groupBy("fingerprint").agg(F.min(by_id).alias("least"))
     found = components(linked_fingerprints(distinct.select("fingerprint")))
     rooted = distinct.join(found, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    return stored.join(rooted.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    smallest = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    first = rooted.join(smallest, "root").select(
+        "fingerprint", F.col("first.doc_id").alias("component_id"), F.col("first.text_hash").alias("first_hash")
+    )
+    return stored.join(first, "fingerprint").select(
+        "doc_id", "text_hash", "fingerprint", "component_id",
+        (F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_hash") == F.col("first_hash"))).alias("first"),
     )

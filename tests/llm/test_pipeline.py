@@ -42,3 +42,16 @@ def test_a_copy_leaves_no_short_lines_behind(spark):
     docs = spark.createDataFrame([(1, text), (2, text), (3, "something else")], "doc_id bigint, text string")
     left = corpus_pipeline.remove_repeated_lines(spark, docs, "")
     assert {r.doc_id: r.text for r in left.collect()} == {1: text, 3: "something else"}
+
+
+def test_documents_without_an_id_of_their_own_are_judged_by_their_text(spark, scratch_dir):
+    rnd = random.Random(12)
+    passage, one, two, three, four = (" ".join(prose(rnd, 60, 9_000).split()) for _ in range(5))
+    spark.createDataFrame([(1, passage)], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, passage), (None, one), (5, f"{two} {passage}"), (5, two)]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch_dir)
+    assert {tuple(r) for r in clean.collect()} == {(None, one), (5, two)}
+    rows = [(None, one), (None, one.upper()), (None, two), (3, two.upper()), (4, three), (4, three.upper()), (3, four), (2, four.upper())]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    got = [tuple(r) for r in kept.collect()]
+    assert sorted((doc or 0, text.lower()) for doc, text in got) == sorted([(0, one), (3, two), (4, three), (2, four)])
