@@ -3,21 +3,24 @@
 Addresses and numbers are found by their form.  Each distinct one is an entity
 to protect.  A word near it discloses it if it tells much about which entity
 is meant: if, over the whole corpus, most documents with that word have the
-entity.  Such words are marked too, to be generalised or removed.
+entity.  Such words are marked too, wherever they stand, to be generalised or
+removed.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmetrics.llm.batches import map_batches
-from mealmetrics.llm.term_index import term_counts, words_of
+from mealmetrics.llm.term_index import Wanted, filter_of, term_counts, words_of
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
@@ -78,10 +81,10 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def _near(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, bytes, int, int]]:
-    """(entity, word, start, end) for every word near an entity that is no part of one."""
+def _near(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, bytes]]:
+    """(entity, word) for every word near an entity that is no part of one."""
     taken = sorted((a, b) for _, a, b in spans)
-    found = []
+    found = set()
     for kind, a, b in spans:
         begin, end = max(0, a - NEAR_CHARS), min(len(text), b + NEAR_CHARS)
         close = [(x, y) for x, y in taken if x < end and y > begin] if len(taken) > 1 else taken
@@ -91,7 +94,7 @@ def _near(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, bytes
                 y < end or y == len(text) or not _WORD.match(text[y])
             )
             if whole and all(y <= p or x >= q for p, q in close):
-                found.append((f"{kind}:{text[a:b].lower()}", words_of(m[0].encode())[0], x, y))
+                found.add((f"{kind}:{text[a:b].lower()}", words_of(m[0].encode())[0]))
     return found
 
 
@@ -106,13 +109,13 @@ def _scan(docs: DataFrame) -> DataFrame:
             out["doc_id"].append(doc_id)
             out["text_crc"].append(zlib.crc32(text.encode()))
             out["spans"].append([dict(zip(("kind", "start", "end"), s)) for s in spans])
-            out["near"].append([dict(zip(("entity", "term", "start", "end"), n)) for n in _near(text, spans)])
+            out["near"].append([dict(zip(("entity", "term"), n)) for n in _near(text, spans)])
         return out
 
     return map_batches(
         docs, ["doc_id", "text"],
         "doc_id bigint, text_crc bigint, spans array<struct<kind:string,start:int,end:int>>, "
-        "near array<struct<entity:string,term:binary,start:int,end:int>>",
+        "near array<struct<entity:string,term:binary>>",
         lambda: work,
     )
 
@@ -124,8 +127,7 @@ def _disclosing(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     share of the entity's own information: one if the word never stands in a
     document without standing near the entity.
     """
-    pair = F.array_distinct(F.transform("near", lambda n: F.struct(n["entity"], n["term"])))
-    near = scanned.select("text_crc", F.explode(pair).alias("pair")).select("text_crc", "pair.*")
+    near = scanned.select("text_crc", F.explode("near").alias("pair")).select("text_crc", "pair.*")
     together = write_table(
         near.groupBy("entity", "term", "text_crc")
         .agg(F.count(F.lit(1)).alias("rows"))
@@ -150,6 +152,44 @@ def _disclosing(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _places(text: str, wanted: Wanted) -> list[tuple[bytes, int, int]]:
+    """(word, start, end) of every wanted word in ``text`` that is no part of personal data."""
+    words = words_of(text.encode())
+    chosen = wanted(words)
+    if not any(chosen):
+        return []
+    taken = sorted((a, b) for _, a, b in personal_spans(text))
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    found = []
+    for word, m in compress(zip(words, _WORD.finditer(text)), chosen):
+        before = bisect_left(starts, m.end())
+        if not before or ends[before - 1] <= m.start():
+            found.append((word, *m.span()))
+    return found
+
+
+def _occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_crc``, ``term``, ``start`` and ``end`` wherever one of ``terms`` (or a few others) stands."""
+    shared = filter_of(terms)
+
+    def start():
+        wanted = Wanted(shared.value)
+
+        def work(rows):
+            found = [
+                (doc_id, zlib.crc32(text.encode()), *place)
+                for doc_id, text in zip(rows["doc_id"], rows["text"]) if text
+                for place in _places(text, wanted)
+            ]
+            return dict(zip(("doc_id", "text_crc", "term", "start", "end"), zip(*found)))
+
+        return work
+
+    return map_batches(
+        docs, ["doc_id", "text"], "doc_id bigint, text_crc bigint, term binary, start int, end int", start
+    )
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """Personal data and disclosing words in every text of ``docs``.
 
@@ -160,9 +200,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     null text counts as empty and has no spans; repeated rows have the same.
     """
     scanned = write_table(_scan(docs), fresh_folder(docs.sparkSession, "personal_data"))
-    near = scanned.select("doc_id", "text_crc", F.explode("near").alias("n")).select("doc_id", "text_crc", "n.*")
+    terms = write_table(
+        _disclosing(scanned, docs).groupBy("term").agg(F.max("disclosure").alias("disclosure")),
+        fresh_folder(docs.sparkSession, "disclosing_terms"),
+    )
     words = (
-        near.join(_disclosing(scanned, docs), ["entity", "term"])
+        _occurrences(docs, terms).join(terms, "term")
         .groupBy(F.col("doc_id").alias("d"), F.col("text_crc").alias("c"), "start", "end")
         .agg(F.max("disclosure").alias("disclosure"))
         .groupBy("d", "c")

@@ -67,6 +67,20 @@ def test_words_that_disclose_an_address_are_marked_and_taken_out(spark):
     assert personal_data(table(spark, [])).collect() == []
 
 
+def test_disclosing_words_are_marked_far_from_the_address_too(spark):
+    rnd = random.Random(6)
+    # an invented person with an invented address; two texts have the name far from it or without it
+    near = [(100 + i, f"{prose(rnd, 30)} Quillfeather q.f@mail.example {prose(rnd, 30)}") for i in range(6)]
+    far = [(200, f"{near[0][1]} {prose(rnd, 60)} é QUILLFEATHER's end"), (201, f"{prose(rnd, 30)} quillfeather")]
+    docs = table(spark, [(i, prose(rnd, 40)) for i in range(90)] + near + far)
+    found = personal_data(docs)
+    spans = {r.doc_id: r.spans for r in found.collect()}
+    for doc, text in near + far:
+        marked = [(s.start, s.end) for s in spans[doc] if s.kind == "term"]
+        assert {m.span() for m in re.finditer("quillfeather", text, re.I)} <= set(marked) and len(marked) == len(set(marked))
+    assert not any("quill" in r.text.lower() for r in sanitise(docs, found).collect())
+
+
 def letters(text):
     return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered(text))
 
