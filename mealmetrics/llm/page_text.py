@@ -3,12 +3,15 @@
 Every paragraph passes points for its length and commas on to the elements
 around it; an element's points count less the more of its text is links.  The
 best container and those of its siblings that look like more of the same hold
-the page's text.  Menus, adverts, forms and the like are left out first.
+the page's text.  Menus, adverts, forms and the like are left out first, but
+not a form or an element with a telling name that the article itself is in.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -17,7 +20,7 @@ from mealmetrics.llm.batches import map_batches
 
 #: Elements that never hold an article's text.
 DROPPED_TAGS = frozenset(
-    "script style noscript template head title iframe object svg math canvas audio video nav aside footer form "
+    "script style noscript template head title iframe object svg math canvas audio video nav aside footer "
     "button select textarea option datalist dialog menu".split()
 )
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
@@ -28,6 +31,8 @@ DROPPED_NAMES = frozenset(
     "notice notification paywall popup promo promoted related replies respond share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar widget widgets".split()
 )
+#: Those of them whose text may be longer than the article, and may come in article elements too.
+OTHER_TEXTS = frozenset("comment comments commentlist consent cookie cookies disqus gdpr related replies respond".split())
 #: With these words beside them, such names describe a page's layout, not the element.
 LAYOUT_NAMES = frozenset("has no with without layout".split())
 KEPT_TAGS = frozenset(("html", "body", "article", "main"))
@@ -48,11 +53,12 @@ _NAME = re.compile(r"[a-z0-9]+")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "marks", "held", "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: "_Element | None", dropped: bool):
+    def __init__(self, tag: str, parent: "_Element | None", dropped: bool, marks: frozenset[str] = frozenset()):
         self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points = 0.0
+        self.marks = marks  # what speaks against the element unless the article is in it
+        self.points = self.held = 0.0
         self.chars = self.linked = 0
 
     def score(self) -> float:
@@ -76,25 +82,32 @@ class _Page(HTMLParser):
             self.blocks.append((text, self.at, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
+    def _inside(self, *tags: str) -> bool:
+        element = self.at
+        while element and element.tag not in tags:
+            element = element.parent
+        return element is not None
+
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        """The words in a class or id, and the tag of a form, that mark what surrounds an article."""
+        marks = {"form"} if tag == "form" else set()
+        for name, value in attrs:
+            if name in ("class", "id") and tag not in KEPT_TAGS:
+                words = set(_NAME.findall((value or "").lower()))
+                if not words & LAYOUT_NAMES:
+                    marks |= words & DROPPED_NAMES
+        return frozenset(marks)
+
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED_TAGS:
+        if tag in DROPPED_TAGS or tag == "label" and self._inside("form"):
             return True
-        inside = self.at
-        while tag == "header" and inside:  # an article's own header has its title
-            if inside.tag in ("article", "main"):
-                break
-            inside = inside.parent
-        if tag == "header" and not inside:
+        if tag == "header" and not self._inside("article", "main"):  # an article's own header has its title
             return True
         if tag in KEPT_TAGS:
             return False
         for name, value in attrs:
             value = (value or "").lower()
-            if name in ("class", "id"):
-                words = set(_NAME.findall(value))
-                if words & DROPPED_NAMES and not words & LAYOUT_NAMES:
-                    return True
-            elif name == "role" and value in DROPPED_ROLES:
+            if name == "role" and value in DROPPED_ROLES:
                 return True
             elif name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
@@ -123,7 +136,9 @@ class _Page(HTMLParser):
             if tag == "hr":
                 self.end_block()
             return
-        dropped = tag not in ("a", "b", "i", "em", "strong") and self._dropped(tag, attrs)
+        inline = tag in ("a", "b", "i", "em", "strong")
+        marks = frozenset() if inline else self._marks(tag, attrs)
+        dropped = not inline and self._dropped(tag, attrs) or bool(marks) and tag not in BLOCKS
         if tag not in BLOCKS and not dropped:
             return
         if tag in BLOCKS:
@@ -132,13 +147,13 @@ class _Page(HTMLParser):
                 self._close(SIBLINGS[tag], until=("ul", "ol", "dl", "table"))
             self.in_link = False
             self.end_block()
-        self.at = _Element(tag, self.at, dropped or self.at.dropped)
+        self.at = _Element(tag, self.at, dropped or self.at.dropped, marks)
 
     def handle_endtag(self, tag):
         if tag == "a":
             self.in_link = False
         if tag not in VOID:
-            self._close((tag,), until=() if tag in CONTAINERS | DROPPED_TAGS else CONTAINERS)
+            self._close((tag,), until=() if tag in CONTAINERS | DROPPED_TAGS | {"form"} else CONTAINERS)
 
     def handle_data(self, data):
         if not self.at.dropped:
@@ -147,6 +162,65 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _points(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _above(element: _Element | None) -> Iterator[_Element]:
+    """``element`` and all around it, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _without_surroundings(blocks: list[tuple[str, _Element, int]]) -> list[tuple[str, _Element, int]]:
+    """``blocks`` without those in marked elements, unless the article is in there.
+
+    It is if the element has the fullest article or main element, or if all
+    elements with its marks together have most of the points: those of that
+    article if it has no telling name around it, since an advert may be longer,
+    or else of the page.  Comments and the like may have both, so they count
+    only with a main element or title.
+    """
+    if not any(e.marks for _, element, _ in blocks for e in _above(element)):
+        return blocks
+    titled: set[_Element] = set()
+    fullest: dict[str, _Element] = {}
+    counted = []
+    for text, element, linked in blocks:
+        points = _points(text) * (1 - linked / len(text))
+        around = list(_above(element))
+        counted.append((points, around))
+        others = title = False
+        for e in reversed(around):
+            e.held += points
+            others = others or bool(e.marks & OTHER_TEXTS)
+            if e.tag == "main" or e.tag == "article" and not others:
+                if e.tag not in fullest or e.held > fullest[e.tag].held:
+                    fullest[e.tag] = e
+        for e in around:
+            title = title or e.tag in ("h1", "main")
+            if title:
+                titled.add(e)
+    holders = {e for found in fullest.values() for e in _above(found)}
+    plain = [fullest[t] for t in ("article", "main") if t in fullest and all(e.marks <= {"form"} for e in _above(fullest[t]))]
+    total, by_marks = 0.0, defaultdict(float)
+    for points, around in counted:
+        if not plain or plain[0] in around:
+            total += points
+            for marks in {e.marks for e in around}:
+                by_marks[marks] += points
+
+    def surrounds(e: _Element) -> bool:
+        if not e.marks:
+            return False
+        if e.marks & OTHER_TEXTS:
+            return e not in titled
+        return e not in holders and 2 * by_marks[e.marks] <= total
+
+    return [block for block in blocks if not any(map(surrounds, _above(block[1])))]
+
+
 def _container(element: _Element) -> _Element:
     while element.parent and element.tag not in CONTAINERS:
         element = element.parent
@@ -157,7 +231,7 @@ def _score(blocks: list[tuple[str, _Element, int]]) -> list[_Element]:
     """Pass every paragraph's points on and return the elements that got some."""
     scored: dict[int, _Element] = {}
     for text, element, linked in blocks:
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        points = _points(text)
         container, level = _container(element), 1
         while container:
             if level <= 3:
@@ -175,7 +249,7 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    blocks = page.blocks
+    blocks = _without_surroundings(page.blocks)
     if not blocks:
         return ""
     best = max(_score(blocks), key=_Element.score)

@@ -171,6 +171,29 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+ARTICLE = "<h1>Title</h1><p>First, a paragraph with words enough, and commas, to matter.</p><p>Second, and last, one.</p>"
+ARTICLE_TEXT = "Title\nFirst, a paragraph with words enough, and commas, to matter.\nSecond, and last, one."
+COMMENTS = "<div class=comments>" + "<article><p>Nice, very nice, thank you, all of you, so much.</p></article>" * 9 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<form><label>Find</label><input><select><option>x</select><div>{ARTICLE}</div><button>Go</button></form>",
+        f"<form><nav>Menu</nav><article>{ARTICLE}</article><div class=sidebar><p>Aside</p></div></form>",
+        f"<div class='elementor-widget'><article>{ARTICLE}</article></div><form><p>Subscribe</p></form>",
+        f"<div class=widget>{ARTICLE}</div><div class=cookie><p>We use cookies, many, many, many, many, many, many.</p></div>",
+        "<div>" + "".join(f"<div class=widget>{p}</div>" for p in re.findall("<(?:h1|p)>.*?</(?:h1|p)>", ARTICLE)) + "</div>",
+        f"<div id=comments-open><main>{ARTICLE}</main></div>",
+        f"<form><div>{ARTICLE}</div>{COMMENTS}</form>",
+        f"<article>{ARTICLE}</article>{COMMENTS}",
+        f"<article><div class=widget>{ARTICLE}</div></article><div class=ad>{'An advert, and a long one. ' * 30}</div>",
+    ],
+)
+def test_an_article_inside_a_form_or_a_named_container_stays(html):
+    assert main_text(f"<html><body>{html}</body></html>") == ARTICLE_TEXT
+
+
 def test_pages_table(spark):
     rows = [(1, "u", PAGE, 5), (1, "u", PAGE, 5), (2, None, None, None)]
     got = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")).collect()
