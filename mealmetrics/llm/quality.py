@@ -111,16 +111,24 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame) -> list:
 
     They are for documents that the fixed limits pass, and learned from such.
     A sample of ``SAMPLE_ROWS`` labelled documents, fixed by their ids, is
-    enough for thresholds on eight shares.  Labels of null or without a
-    document are passed over; without both kinds there are no rules.
+    enough for thresholds on eight shares.  Of several texts with one id, the
+    one with the smallest hash counts, so that the driver never gets more rows
+    than labels.  Labels of null or without a document are passed over; without
+    both kinds there are no rules.
     """
     sample = (
         labels.where("quality is not null and doc_id is not null")
         .select(F.col("doc_id").alias("__id"), (F.col("quality") == 0).alias("__low"))
+        .distinct()
         .orderBy(F.xxhash64("__id"), "__low")
         .limit(SAMPLE_ROWS)
     )
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("__id"))
+    labelled = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), F.col("doc_id") == F.col("__id"))
+        .groupBy("__id", "__low")
+        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+    )
     features = _features("__statistics")
     rows = with_statistics(labelled).where(~base_failed()).select("__id", "__low", *[f.alias(n) for n, f in features.items()]).collect()
     rows.sort(key=lambda r: (hash(r["__id"]) * 0x9E3779B1 % (1 << 32), tuple(r)))

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from mealmetrics.llm import quality
 from mealmetrics.llm.contamination import contaminated_documents
 from mealmetrics.llm.decision_list import learn_rules
 from mealmetrics.llm.page_text import extract_pages, main_text
@@ -145,6 +146,16 @@ def test_quality_statistics_and_learned_rules(spark):
     assert judge_quality(table(spark, []), labels).collect() == []
 
 
+def test_rules_are_learned_from_one_document_for_each_label(spark, monkeypatch):
+    rnd = random.Random(3)
+    learned_from = []
+    monkeypatch.setattr(quality, "learn_rules", lambda rows: learned_from.extend(rows) or [])
+    docs = table(spark, [(7, prose(rnd, 60, 4_000)) for _ in range(200)] + [(8, prose(rnd, 60, 4_000))])
+    labels = spark.createDataFrame([(7, 0), (7, 0), (8, 1)], "doc_id bigint, quality int")
+    assert judge_quality(docs, labels).count() == 201
+    assert sorted(low for _, low in learned_from) == [False, True]
+
+
 def test_rules_need_both_kinds_of_rows():
     assert learn_rules([]) == [] and learn_rules([({"x": 1.0}, True)] * 50) == []
     assert learn_rules([({"x": 1.0}, i % 2 == 0) for i in range(90)]) == []
