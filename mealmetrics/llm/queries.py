@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealmetrics.llm.alignment import link_statistics
 from mealmetrics.llm.contamination import contaminated_documents
 from mealmetrics.llm.line_duplicates import without_repeated_lines
 from mealmetrics.llm.near_duplicates import near_duplicates
@@ -19,11 +20,13 @@ from mealmetrics.llm.page_text import extract_pages
 from mealmetrics.llm.personal_data import KINDS, personal_data
 from mealmetrics.llm.quality import COUNTS, judge_quality
 from mealmetrics.llm.repeated_passages import without_repeated_passages
+from mealmetrics.llm.repetitions import without_loops
 from mealmetrics.llm.sharding import shard_documents
 from mealmetrics.llm.tokens import token_counts
 from mealmetrics.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,6 +39,12 @@ def tokenizer_json(folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The piece tokenizer's model, from ``folder`` or the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as f:
+        return f.read()
+
+
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document, by kind, and the words nearby that disclose it."""
     found = personal_data(read(spark, root, "documents"))
@@ -116,3 +125,22 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "items", "near_items",
     )
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """The strongest loop of every document, and digests of all its loops and of the text without them."""
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = F.col("strongest")
+    return without_loops(docs).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[best[c].alias(c) for c in ("start", "length", "period")],
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens of two tokenizers align, against the links of the whole corpus."""
+    return link_statistics(read(spark, root, "documents"), tokenizer_json(), piece_model())
