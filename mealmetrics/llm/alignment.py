@@ -13,17 +13,16 @@ import hashlib
 import json
 import re
 import uuid
-from bisect import bisect_left
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from mealmetrics.llm.batches import map_batches
-from mealmetrics.llm.tokens import _IRREGULAR, SPACE, _byte_of_symbol, word_text
+from mealmetrics.llm.tokens import _IRREGULAR, SPACE, WordIds, _byte_of_symbol, word_text
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
@@ -35,41 +34,45 @@ LINKS_AT_ONCE = 1_000_000
 _WORD_STARTS = re.compile(f"(?<=[^{SPACE}])(?=[ \n])")
 
 
-def shared_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """Divide two tokenizations of the same bytes at every offset where tokens of both end.
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray, a_texts: np.ndarray, b_texts: np.ndarray) -> np.ndarray:
+    """Divide texts tokenized twice at every offset where tokens of both end.
 
-    Both lists hold the tokens' end offsets.  Returns how many tokens of each
-    lie before each cut, the end of the text included.  An interval is cut at a
-    common end as near to its middle as there is one, and so are both halves;
-    one without a common end inside stays whole.
+    ``a_ends`` and ``b_ends`` are the end offsets of all tokens, the texts put
+    together, and ``a_texts`` and ``b_texts`` say how many tokens there are up
+    to each text's end.  Returns the same for each cut, as two rows.
+
+    An interval is cut at a common end near its middle, found by bisection, and
+    so are both halves; one without a common end inside stays whole.  All open
+    intervals are worked on together.
     """
-    cuts = []
-    open_intervals = [(0, len(a_ends), 0, len(b_ends))]
-    while open_intervals:
-        a_from, a_to, b_from, b_to = open_intervals.pop()
-        middle = (a_from + a_to - 1) // 2
-        for distance in range(a_to - a_from if b_to - b_from > 1 else 0):
-            a = middle + (distance + 1) // 2 * (1 if distance % 2 else -1)
-            if a_from <= a < a_to - 1:
-                b = bisect_left(b_ends, a_ends[a], b_from, b_to - 1)
-                if b < b_to - 1 and b_ends[b] == a_ends[a]:
-                    open_intervals += [(a + 1, a_to, b + 1, b_to), (a_from, a + 1, b_from, b + 1)]
-                    break
-        else:
-            cuts.append((a_to, b_to))
-    return cuts
-
-
-def overlaps(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """Places of all pairs of tokens that share a byte."""
-    a = b = 0
-    pairs = []
-    while a < len(a_ends) and b < len(b_ends):
-        pairs.append((a, b))
-        a_end, b_end = a_ends[a], b_ends[b]
-        a += a_end <= b_end
-        b += b_end <= a_end
-    return pairs
+    cuts = [np.array([a_texts, b_texts])]
+    open_ = np.array([np.append(0, a_texts[:-1]), a_texts - 1, np.append(0, b_texts[:-1]), b_texts - 1])
+    distance = np.zeros(len(a_texts), np.int64)
+    while True:
+        a_from, a_last, b_from, b_last = open_
+        undecided = (b_from < b_last) & (distance <= a_last - a_from)
+        open_, distance = open_[:, undecided], distance[undecided]
+        if not len(distance):
+            return np.sort(np.concatenate(cuts, axis=1), axis=1)
+        a_from, a_last, b_from, b_last = open_
+        a = (a_from + a_last) // 2 + np.where(distance % 2, 1, -1) * ((distance + 1) // 2)
+        inside = (a_from <= a) & (a < a_last)
+        b = np.searchsorted(b_ends, a_ends[np.where(inside, a, a_from)])
+        cut = inside & (b < b_last) & (b_ends[b] == a_ends[np.where(inside, a, a_from)])
+        a, b = a[cut] + 1, b[cut] + 1
+        cuts.append(np.array([a, b]))
+        left = np.array([a_from[cut], a - 1, b_from[cut], b - 1])
+        right = np.array([a, a_last[cut], b, b_last[cut]])
+        open_ = np.concatenate([open_[:, ~cut], left, right], axis=1)
+        distance = np.concatenate([distance[~cut] + 1, np.zeros(2 * len(a), np.int64)])
+
+
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of tokens that share a byte, by the token of A."""
+    first = np.searchsorted(b_ends, np.append(0, a_ends[:-1]), side="right")
+    times = np.searchsorted(b_ends, a_ends) - first + 1
+    a = np.repeat(np.arange(len(a_ends)), times)
+    return a, first[a] + np.arange(len(a)) - np.repeat(np.cumsum(times) - times, times)
 
 
 class Aligner:
@@ -80,12 +83,14 @@ class Aligner:
     """
 
     def __init__(self, byte_level_json: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_level_json)
-        self.a.encode_special_tokens = True
+        self.a = WordIds(byte_level_json, special_as_text=True)
         symbols = _byte_of_symbol()
         described = json.loads(byte_level_json)
         special = {t["content"] for t in described["added_tokens"]}
-        self.a_bytes = {i: bytes(symbols[c] for c in t) for t, i in described["model"]["vocab"].items() if t not in special}
+        self.a_bytes = [b""] * (1 + max(described["model"]["vocab"].values()))
+        for token, i in described["model"]["vocab"].items():
+            if token not in special:
+                self.a_bytes[i] = bytes(symbols[c] for c in token)
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in p.lstrip("▁") or "\n" in p for p in pieces):
@@ -93,56 +98,81 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_length, self.b_length = (np.array(list(map(len, known))) for known in (self.a_bytes, self.b_bytes))
+        #: The ids as text, first those before another id of the same tokenizer, then those at its end of a group.
+        self.written = [f"{i}{end}" for known, last in ((self.a_bytes, "|"), (self.b_bytes, ";"))
+                        for end in (",", last) for i in range(len(known))]
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
         self.size = 0
 
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple[str, bytes, int, int] | None:
-        """Groups and links of one word; none if a tokenizer does not give its bytes back."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return None
-        a_ends, b_ends = np.cumsum([len(p) for p in a_parts]).tolist(), np.cumsum([len(p) for p in b_parts]).tolist()
-        groups, a_from, b_from = [], 0, 0
-        for a_to, b_to in shared_cuts(a_ends, b_ends):
-            groups.append(",".join(map(str, a[a_from:a_to])) + "|" + ",".join(map(str, b[b_from:b_to])))
-            a_from, b_from = a_to, b_to
-        links = np.array([a[i] << 32 | b[j] for i, j in overlaps(a_ends, b_ends)], "<i8")
-        return ";".join(groups), links.tobytes(), len(a), len(b)
-
-    def _learn(self, words: list[str]) -> None:
-        texts = [word_text(w) for w in words]
-        a = [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        a = self.a.ids_of_words(words)
         # the blank that B puts before a text is the word's own, or else stands alone before a line end
         b = self.b.encode([t.removeprefix(" ") for t in texts], num_threads=1)
-        for word, text, a_ids, b_ids in zip(words, texts, a, b):
-            if text == " ":  # B gives nothing for an empty text
-                b_ids = [self.b.piece_to_id("▁")]
-            found = self._align(text, a_ids, b_ids if text[:1] == " " else b_ids[1:])
-            self.known[word] = found
-            self.size += 300 + len(word) + (len(found[0]) + len(found[1]) if found else 0)
+        alone = [self.b.piece_to_id("▁")]  # B gives nothing for an empty text
+        return a, [alone if t == " " else ids if t[:1] == " " else ids[1:] for t, ids in zip(texts, b)]
 
-    def __call__(self, text: str | None) -> tuple[str, bytes, int, int]:
-        """The groups as ``a1,a2|b1;a3|b2``, the links, and how many tokens A and B have.
+    def _given_back(self, text: str, a: list[int], b: list[int]) -> bool:
+        return b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text.encode()
+
+    def _learn(self, words: list[str]) -> None:
+        """Align new words, all together.  A word that a tokenizer does not give back byte for byte gets none."""
+        texts = list(map(word_text, words))
+        a, b = self._encode(texts, words)
+        if not self._given_back("".join(texts), [*chain(*a)], [*chain(*b)]):
+            right = list(map(self._given_back, texts, a, b))
+            self.known.update((w, None) for w, r in zip(words, right) if not r)
+            words, a, b = (list(compress(values, right)) for values in (words, a, b))
+            if not words:
+                return
+        n_a, n_b = list(map(len, a)), list(map(len, b))
+        a, b = np.array([*chain(*a)]), np.array([*chain(*b)])
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        a_texts = np.cumsum(n_a)
+        a_cuts, b_cuts = shared_cuts(a_ends, b_ends, a_texts, np.cumsum(n_b))
+
+        # each group's ids of A, then those of B
+        written = np.concatenate([a, 2 * len(self.a_bytes) + b])
+        written[a_cuts - 1] += len(self.a_bytes)
+        written[len(a) + b_cuts - 1] += len(self.b_bytes)
+        group = np.concatenate([np.searchsorted(a_cuts, np.arange(len(a)), "right"), np.searchsorted(b_cuts, np.arange(len(b)), "right")])
+        parts = list(map(self.written.__getitem__, written[np.argsort(group, kind="stable")].tolist()))
+        from_a, from_b = overlaps(a_ends, b_ends)
+        links = (a[from_a] << 32 | b[from_b]).astype("<i8").tobytes()
+        link_ends = (8 * np.searchsorted(from_a, a_texts)).tolist()
+        part = link = 0
+        for word, a_size, b_size, link_end in zip(words, n_a, n_b, link_ends):
+            groups = "".join(parts[part : part + a_size + b_size])
+            self.known[word] = (groups, links[link:link_end], a_size, b_size)
+            self.size += 300 + len(word) + len(groups) + link_end - link
+            part, link = part + a_size + b_size, link_end
+
+    def __call__(self, texts: list[str | None]) -> list[tuple[str, bytes, int, int]]:
+        """Of each text the groups as ``a1,a2|b1;a3|b2``, the links, and how many tokens A and B have.
 
         A text that a tokenizer does not give back byte for byte has no tokens.
         """
-        if not text:
-            return "", b"", 0, 0
-        if _IRREGULAR.search(" " + text):
-            words = [" " + w for w in _WORD_STARTS.split(" " + text)]
-        else:
-            words = text.replace("\n", " \n").split(" ")
+        split = []
+        for text in texts:
+            if text and _IRREGULAR.search(" " + text):
+                split.append([" " + w for w in _WORD_STARTS.split(" " + text)])
+            else:
+                split.append(text.replace("\n", " \n").split(" ") if text else [])
         if self.size > CACHED_BYTES:
             self.known.clear()
             self.size = 0
-        new = {w for w in words if w not in self.known}
+        new = set().union(*split).difference(self.known)
         if new:
             self._learn(list(new))
-        found = [self.known[w] for w in words]
-        if None in found:
-            return "", b"", 0, 0
-        groups, links, a, b = zip(*found)
-        return ";".join(groups), b"".join(links), sum(a), sum(b)
+        aligned = []
+        for words in split:
+            found = list(map(self.known.__getitem__, words))
+            if not found or None in found:
+                aligned.append(("", b"", 0, 0))
+            else:
+                groups, links, a, b = zip(*found)
+                aligned.append(("".join(groups)[:-1], b"".join(links), sum(a), sum(b)))
+        return aligned
 
 
 @lru_cache(maxsize=1)
@@ -160,7 +190,7 @@ def aligned_groups(docs: DataFrame, byte_level_json: str, piece_model: bytes) ->
 
     def start():
         align = _aligner(*shared.value)
-        return lambda rows: {"doc_id": rows["doc_id"], "groups": [align(t)[0] for t in rows["text"]]}
+        return lambda rows: {"doc_id": rows["doc_id"], "groups": [groups for groups, *_ in align(rows["text"])]}
 
     return map_batches(docs, ["doc_id", "text"], "doc_id bigint, groups string", start)
 
@@ -194,8 +224,7 @@ class _Gathered:
 
     def __call__(self, rows: dict[str, list]) -> dict[str, list]:
         full: dict[str, list] = {}
-        for doc_id, text in zip(rows["doc_id"], rows["text"]):
-            groups, links, a, b = self.align(text)
+        for doc_id, (groups, links, a, b) in zip(rows["doc_id"], self.align(rows["text"])):
             digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
             values = (doc_id, a, b, groups.count(";") + bool(groups), len(links) // 8, digest)
             for name, value in zip(self.rows, values):

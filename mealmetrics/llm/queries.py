@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mealmetrics.llm.alignment import link_statistics
 from mealmetrics.llm.contamination import contaminated_documents
+from mealmetrics.llm.language_model import held_out, score, train
 from mealmetrics.llm.line_duplicates import without_repeated_lines
 from mealmetrics.llm.near_duplicates import near_duplicates
 from mealmetrics.llm.packing import pack_documents
@@ -144,3 +145,13 @@ def loop_report(docs: DataFrame) -> DataFrame:
 def token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How every document's tokens of two tokenizers align, against the links of the whole corpus."""
     return link_statistics(read(spark, root, "documents"), tokenizer_json(), piece_model())
+
+
+def document_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document is under a model of six sevenths of them."""
+    docs = read(spark, root, "documents")
+    model = train(docs.where(~held_out()))
+    return score(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

@@ -79,19 +79,24 @@ def _byte_of_symbol() -> dict[str, int]:
 
 
 class WordIds:
-    """Token ids of documents, as little-endian unsigned 32-bit numbers."""
+    """Token ids of documents, as little-endian unsigned 32-bit numbers.
 
-    def __init__(self, tokenizer_json: str):
+    With ``special_as_text`` the strings of special tokens are ordinary text.
+    """
+
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         import tiktoken
 
         self.library = Tokenizer.from_str(tokenizer_json)
+        self.library.encode_special_tokens = special_as_text
         described = json.loads(tokenizer_json)
-        self.special = [t["content"] for t in described["added_tokens"]]
+        special = [t["content"] for t in described["added_tokens"]]
+        self.special = [] if special_as_text else special
         symbols = _byte_of_symbol()
         ranks = {
             bytes(symbols[c] for c in token): i
             for token, i in described["model"]["vocab"].items()
-            if token not in self.special
+            if token not in special
         }
         self.fast = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.begins_word = np.zeros(max(ranks.values()) + 1, bool)
@@ -118,6 +123,11 @@ class WordIds:
                 found[k] = self._by_library(word_text(k))
         return found
 
+    def ids_of_words(self, words: list[str]) -> list[list[int]]:
+        """The ids of each of ``words``, which are not remembered."""
+        found = self._encode(words)
+        return [np.frombuffer(found[w], "<u4").tolist() for w in words]
+
     def __call__(self, text: str | None) -> bytes:
         return self.cache.joined(words_of(text or ""))
 
