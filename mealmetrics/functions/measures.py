@@ -6,9 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A distance in kilometres: a number, optionally followed by 'km' in any case.
-DISTANCE_PATTERN = r"(?i)^\s*([0-9]+(\.[0-9]+)?)\s*(km)?\s*$"
+DISTANCE_PATTERN = r"(?i)^ *([0-9]+(\.[0-9]+)?) *(km)? *\z"
 # A duration in minutes: a number, optionally followed by min, mins, minute or minutes.
-DURATION_PATTERN = r"(?i)^\s*([0-9]+(\.[0-9]+)?)\s*(minutes|minute|mins|min)?\s*$"
+DURATION_PATTERN = r"(?i)^ *([0-9]+(\.[0-9]+)?) *(minutes|minute|mins|min)? *\z"
+# The same for whole minutes only.
+WHOLE_MINUTES_PATTERN = r"(?i)^ *([0-9]+) *(minutes|minute|mins|min)? *\z"
 
 
 def _number(col: str | Column, pattern: str) -> Column:
@@ -26,6 +28,19 @@ def duration_minutes(col: str | Column = "duration") -> Column:
     return _number(col, DURATION_PATTERN)
 
 
+def is_whole_minutes(col: str | Column = "duration") -> Column:
+    """True when the text is a whole number of minutes; never NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c.rlike(WHOLE_MINUTES_PATTERN), F.lit(False))
+
+
+def whole_minutes(col: str | Column = "duration") -> Column:
+    """Whole minutes as a long, NULL when the text is none; the largest long for anything beyond."""
+    c = F.col(col) if isinstance(col, str) else col
+    number = F.regexp_extract(c, WHOLE_MINUTES_PATTERN, 1).try_cast("bigint")
+    return F.when(is_whole_minutes(c), F.coalesce(number, F.lit(2**63 - 1)))
+
+
 def id_list(col: str | Column) -> Column:
     """Comma-separated ids as an array of ints; entries that are not ids are dropped."""
     c = F.col(col) if isinstance(col, str) else col

@@ -16,13 +16,17 @@ from mealmetrics.plans import (
     delivery,
     delivery_reports,
     diner_reports,
+    forecast,
     ingredients,
     integrity,
     kitchen,
     loads,
     loyalty,
     planning,
+    recommendations,
+    repairs,
     report_runs,
+    reporting_tables,
     risk,
     segments,
 )
@@ -296,6 +300,40 @@ def peak_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return planning.peak_deliveries(read_table(spark, root, "runner_orders"))
 
 
+def pizza_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.pizza_demand_forecast(read_table(spark, root, "customer_orders"))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.product_recommendations(*read_tables(spark, root, "diner_sales", "menu"))
+
+
+# --------------------------------------------------------------------------- repaired tables
+
+def card_code_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write the repaired purchases as a ``diner_sales`` table and return them.
+
+    The loyalty jobs can read the folder that holds it, given the other tables there.
+    """
+    sales, members = read_tables(spark, root, "diner_sales", "members")
+    return write_table(
+        repairs.card_code_repair(sales, members), table_path(fresh_folder(spark, "card_code_repair"), "diner_sales")
+    )
+
+
+def delivery_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored tables of accepted and quarantined deliveries of ``root``; returns the rows of both."""
+    tables = read_tables(spark, root, "runner_orders", "customer_orders", "runners")
+    return reporting_tables.delivery_quarantine(spark, *tables, stable_folder(spark, f"delivery_quarantine/{_digest(root)}"))
+
+
+def reporting_tables_build(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the five stored tables that the reports on ``root`` read, all together."""
+    names = ("diner_sales", "menu", "members", "customer_orders", "runner_orders", "runners", "pizza_names")
+    home = stable_folder(spark, f"reporting_tables/{_digest(root)}")
+    return reporting_tables.reporting_tables_build(spark, *read_tables(spark, root, *names), home)
+
+
 # --------------------------------------------------------------------------- integrity
 
 def diner_integrity_report(spark: SparkSession, root: str) -> DataFrame:

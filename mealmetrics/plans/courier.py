@@ -20,10 +20,10 @@ from mealmetrics.plans.delivery import CLEANED_TABLES_SQL
 _MEASURES_SQL = """
 , measured AS (
   SELECT *,
-    CASE WHEN regexp_full_match(distance, '(?i)\\s*([0-9]+(\\.[0-9]+)?)\\s*(km)?\\s*')
+    CASE WHEN regexp_full_match(distance, '(?i) *([0-9]+(\\.[0-9]+)?) *(km)? *')
          THEN CAST(round(CAST(regexp_extract(distance, '([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) * 1000) AS BIGINT)
          END AS metres,
-    CASE WHEN regexp_full_match(duration, '(?i)\\s*([0-9]+(\\.[0-9]+)?)\\s*(minutes|minute|mins|min)?\\s*')
+    CASE WHEN regexp_full_match(duration, '(?i) *([0-9]+(\\.[0-9]+)?) *(minutes|minute|mins|min)? *')
          THEN CAST(round(CAST(regexp_extract(duration, '([0-9]+(\\.[0-9]+)?)', 1) AS DOUBLE) * 60) AS BIGINT)
          END AS seconds
   FROM deliveries WHERE cancellation IS NULL

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.cleaning import is_cancelled, parse_pickup_time
-from mealmetrics.functions.measures import distance_km
+from mealmetrics.functions.measures import distance_km, whole_minutes
 
 DEFAULT_FEE_PER_KM = 0.30
-# Whole minutes, alone or followed by min, mins, minute or minutes.
-WHOLE_MINUTES = r"(?i)^ *([0-9]+) *(min|mins|minute|minutes)? *\z"
+# Deliveries under way for longer end here.
+LAST_MOMENT = "9999-12-31 23:59:59"
 
 
 def delivery_fee_revenue(
@@ -98,20 +98,28 @@ def customer_retention(sales: DataFrame) -> DataFrame:
     )
 
 
+def timed_deliveries(runner_orders: DataFrame) -> DataFrame:
+    """Deliveries not cancelled that have a readable pickup time and a whole number of minutes.
+
+    Adds ``start``, ``minutes`` and ``end``, which is cut at the end of the year 9999.
+    """
+    days = F.least(F.expr("minutes div 1440"), F.lit(3_660_000)).cast("int")
+    end = F.col("start") + F.make_dt_interval(days, mins=F.expr("int(minutes % 1440)"))
+    return (
+        runner_orders.where(~is_cancelled())
+        .select("*", parse_pickup_time("pickup_time").alias("start"), whole_minutes("duration").alias("minutes"))
+        .where("start is not null and minutes is not null")
+        .withColumn("end", F.least(end, F.greatest("start", F.lit(LAST_MOMENT).cast("timestamp_ntz"))))
+    )
+
+
 def peak_deliveries(runner_orders: DataFrame) -> DataFrame:
     """For each day, the most deliveries under way at one moment, and the first such moment.
 
     A delivery is under way from its pickup until its duration is over, and is
     cut at midnight.  The window over a day sees one row per second at most.
     """
-    start = parse_pickup_time("pickup_time")
-    minutes = F.when(F.col("duration").rlike(WHOLE_MINUTES), F.regexp_extract("duration", WHOLE_MINUTES, 1).try_cast("int"))
-    runs = (
-        runner_orders.where(~is_cancelled())
-        .select(start.alias("start"), minutes.alias("minutes"))
-        .where("start is not null and minutes > 0")
-        .withColumn("end", F.col("start") + F.make_dt_interval(mins=F.col("minutes")))
-    )
+    runs = timed_deliveries(runner_orders).where("minutes > 0")
     last_day = F.to_date(F.col("end") - F.expr("interval 1 second"))
     midnight = F.col("day").cast("timestamp_ntz")
     next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
