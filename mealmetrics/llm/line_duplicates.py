@@ -35,9 +35,9 @@ def _lines(docs: DataFrame) -> DataFrame:
     the number counted on from half the text's hash, which can't overflow.
     """
     words = F.array_remove(F.split("content", r"[\x20\x09-\x0D]+"), "")
-    numbered = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("number", "content")
-    )
+    # the hash comes first, so that no line takes its whole text along
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    numbered = hashed.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("number", "content"))
     return numbered.select(
         "doc_id", "text_hash", "number", (F.shiftright("text_hash", 1) + F.col("number")).alias("line"),
         F.sort_array(F.array_distinct(F.transform(words, lambda w: F.hash(w)))).alias("words"),
@@ -63,26 +63,27 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
     """One row per distinct set of words.
 
     ``doc`` and ``line`` say where it stands first, which also identifies it;
-    ``lines`` how many lines have it; ``words`` come rarest first.
+    ``lines`` how many lines have it.  Of its ``size`` words only the
+    ``prefix``, the rarest ones under which it is indexed, goes along.
     """
     rarest_first = F.sort_array(F.transform("words", lambda w: F.struct(F.get(levels, _slot(w)), w.alias("word"))))
-
-    return (
-        lines.groupBy(F.xxhash64("words").alias("set_hash"))
-        .agg(
-            F.min(F.struct(_place(F.col("doc_id")).alias("doc"), "line")).alias("first"),
-            F.count(F.lit(1)).alias("lines"),
-            F.first("words").alias("words"),
-        )
-        .where(F.size("words") > 0)
-        .select(
-            "first.*",
-            "set_hash",
-            "lines",
+    size = F.size("words")
+    described = lines.where(size > 0).select(
+        F.xxhash64("words").alias("set_hash"),
+        F.struct(_place(F.col("doc_id")).alias("doc"), "line").alias("place"),
+        F.struct(
+            size.alias("size"),
             _parities(0).alias("sketch"),
             _parities(1).alias("sketch_2"),
-            F.transform(rarest_first, lambda p: p["word"]).alias("words"),
-        )
+            F.transform(
+                F.slice(rarest_first, F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1), lambda p: p["word"]
+            ).alias("prefix"),
+        ).alias("set"),
+    )
+    return (
+        described.groupBy("set_hash")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"), F.first("set").alias("set"))
+        .select("first.*", "set_hash", "lines", "set.*")
     )
 
 
@@ -107,9 +108,7 @@ def _postings(classes: DataFrame) -> DataFrame:
     It has no lambda functions, and says itself that nothing in it is null, so
     that Spark sees where a plan uses it again and exchanges it once.
     """
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1)
-    index = classes.select("doc", "line", size.alias("size"), "sketch", "sketch_2", F.posexplode(prefix).alias("at", "word"))
+    index = classes.select("doc", "line", "size", "sketch", "sketch_2", F.posexplode("prefix").alias("at", "word"))
     return index.where(reduce(Column.__and__, [F.col(c).isNotNull() for c in (*_INDEXED[:-1], "word")]))
 
 
@@ -170,9 +169,23 @@ def _first_candidates(index: DataFrame) -> DataFrame:
     return leads.union(others).groupBy(*leads.columns[:-1]).agg(F.max("more").alias("more"))
 
 
-def _compared(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """``pairs`` with ``similar``: whether their words are the same in at least four of five cases."""
-    own = classes.select("doc", "line", "words").where("doc is not null and line is not null")
+def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs``, a stored table, with ``similar``: whether their words are the same in at least four of five cases.
+
+    The words are read again from the texts that hold these lines, so that
+    those of all other lines never leave their task.
+    """
+    spark = docs.sparkSession
+    ends = write_table(
+        pairs.select("doc", "line").union(pairs.select("earlier_doc", "earlier_line")).distinct(),
+        fresh_folder(spark, "lines_to_compare"),
+    )
+    holding = docs.join(ends.select("doc").distinct(), _place(F.col("doc_id")) == F.col("doc"), "left_semi")
+    own = write_table(
+        _lines(holding).withColumn("doc", _place(F.col("doc_id"))).join(ends, ["doc", "line"])
+        .select("doc", "line", "words").dropDuplicates(["doc", "line"]),
+        fresh_folder(spark, "compared_lines"),
+    )
     a, b = own.alias("a"), own.alias("b")
     common = F.size(F.array_intersect("a.words", "b.words"))
     return (
@@ -198,9 +211,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     lines = _lines(docs)
     classes = write_table(_classes(lines, _frequency_levels(lines)), fresh_folder(spark, "line_classes"))
-    comparable = classes.where(F.size("words") >= MIN_INDEXED)
+    comparable = classes.where(F.col("size") >= MIN_INDEXED)
     index = _postings(comparable)
-    compared = write_table(_compared(_first_candidates(index), comparable), fresh_folder(spark, "line_pairs"))
+    candidates = write_table(_first_candidates(index), fresh_folder(spark, "line_candidates"))
+    compared = write_table(_compared(candidates, docs), fresh_folder(spark, "line_pairs"))
     left = write_table(
         compared.groupBy("doc", "line").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
         .where("more = 1 and not similar").select("doc", "line"),
@@ -210,10 +224,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     open_postings = write_table(
         _postings(comparable.join(left, ["doc", "line"], "left_semi")), fresh_folder(spark, "line_postings_left")
     )
-    others = _met(open_postings, index).distinct()
-    similar = compared.where("similar").union(_compared(others.withColumn("more", F.lit(0)), comparable).where("similar"))
+    others = write_table(
+        _met(open_postings, index).distinct().withColumn("more", F.lit(0)), fresh_folder(spark, "other_line_candidates")
+    )
+    similar = compared.where("similar").union(_compared(others, docs).where("similar"))
     decided = (
-        classes.drop("words").join(similar.select("doc", "line", F.lit(True).alias("all")).distinct(), ["doc", "line"], "left")
+        classes.select("set_hash", "doc", "line", "lines").join(similar.select("doc", "line", F.lit(True).alias("all")).distinct(), ["doc", "line"], "left")
         .where("all or lines > 1")
         .select("set_hash", "doc", F.col("line").alias("first_line"), "all")
     )
@@ -236,9 +252,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("repeated").alias("__repeated")
     )
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.xxhash64("text") == F.col("__hash"))
-    lines = F.split("text", "\n")
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("__repeated", i)), "\n")
-    return docs.join(found, same, "left").select(
+    # used in several columns, so that Spark splits a text once and not for every line
+    lines = F.col("__lines")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeated"))
+    kept = F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+    return docs.join(found, same, "left").withColumn("__lines", F.split("text", "\n")).select(
         *[
             F.when(F.col("__repeated").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
             for c in docs.columns

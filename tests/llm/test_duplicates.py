@@ -123,6 +123,12 @@ def test_short_lines_repeat_too(spark):
     assert got == {1: rows[0][1], 2: "fine", 3: "\nOK then", 4: "one two three"}
 
 
+def test_one_text_of_many_repeated_lines(spark):
+    line = "the same line again and again"
+    docs = table(spark, [(1, "\n".join([line] * 100_000 + ["another one here"]))])
+    assert without_repeated_lines(docs).first().text == f"{line}\nanother one here"
+
+
 def test_lines_of_texts_that_share_an_id(spark):
     known = "one two three four five six"
     for doc in (None, 7):
