@@ -66,7 +66,10 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
     ``lines`` how many lines have it.  Of its ``size`` words only the
     ``prefix``, the rarest ones under which it is indexed, goes along.
     """
-    rarest_first = F.sort_array(F.transform("words", lambda w: F.struct(F.get(levels, _slot(w)), w.alias("word"))))
+    # one number each, as these sort fastest: the level above the word's 32 bits
+    rarest_first = F.sort_array(
+        F.transform("words", lambda w: F.get(levels, _slot(w)) * F.lit(1 << 32) + w.cast("long") + F.lit(1 << 31))
+    )
     size = F.size("words")
     described = lines.where(size > 0).select(
         F.xxhash64("words").alias("set_hash"),
@@ -76,7 +79,8 @@ def _classes(lines: DataFrame, levels: Column) -> DataFrame:
             _parities(0).alias("sketch"),
             _parities(1).alias("sketch_2"),
             F.transform(
-                F.slice(rarest_first, F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1), lambda p: p["word"]
+                F.slice(rarest_first, F.lit(1), size - F.ceil(size * 4 / 5).cast("int") + 1),
+                lambda p: (p.bitwiseAND(F.lit((1 << 32) - 1)) - F.lit(1 << 31)).cast("int"),
             ).alias("prefix"),
         ).alias("set"),
     )
@@ -159,7 +163,8 @@ def _first_candidates(index: DataFrame) -> DataFrame:
     A class that may match the earliest one under a word is compared with that
     one alone, so that a large group of near copies gives few pairs.
     """
-    bucket = Window.partitionBy("word").orderBy("doc", "line")
+    # over all rows, so that the first is looked up once for each word
+    bucket = Window.partitionBy("word").orderBy("doc", "line").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own, lead = _columns(""), _columns("lead_")
     led = index.select("*", *[F.first(c).over(bucket).alias(f"lead_{c}") for c in _INDEXED]).withColumn(
         "led", _earlier(lead, own) & _may_match(own, lead)
@@ -180,7 +185,8 @@ def _compared(pairs: DataFrame, docs: DataFrame) -> DataFrame:
         pairs.select("doc", "line").union(pairs.select("earlier_doc", "earlier_line")).distinct(),
         fresh_folder(spark, "lines_to_compare"),
     )
-    holding = docs.join(ends.select("doc").distinct(), _place(F.col("doc_id")) == F.col("doc"), "left_semi")
+    texts = write_table(ends.select("doc").distinct(), fresh_folder(spark, "texts_to_compare"))
+    holding = docs.join(texts, _place(F.col("doc_id")) == F.col("doc"), "left_semi")
     own = write_table(
         _lines(holding).withColumn("doc", _place(F.col("doc_id"))).join(ends, ["doc", "line"])
         .select("doc", "line", "words").dropDuplicates(["doc", "line"]),
