@@ -22,6 +22,8 @@ from mealmetrics.plans import (
     kitchen,
     loads,
     loyalty,
+    overlaps,
+    patterns,
     planning,
     recommendations,
     repairs,
@@ -29,6 +31,7 @@ from mealmetrics.plans import (
     reporting_tables,
     risk,
     segments,
+    visits,
 )
 from mealmetrics.sources.catalog import stage_temp_table
 from mealmetrics.sources.schemas import CUSTOMER_ORDERS, DELIVERY_TABLES, DINER_SALES
@@ -308,6 +311,28 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommendations.product_recommendations(*read_tables(spark, root, "diner_sales", "menu"))
 
 
+def time_to_next_visit(spark: SparkSession, root: str) -> DataFrame:
+    return visits.time_to_next_visit(read_table(spark, root, "diner_sales"))
+
+
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Store one sketch of the customers of each day, and count those of every 30 days from these."""
+    sketches = visits.store_daily_customers(read_table(spark, root, "diner_sales"), fresh_folder(spark, "daily_customers"))
+    return visits.rolling_active_customers(sketches)
+
+
+def overlapping_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return overlaps.overlapping_deliveries(read_table(spark, root, "runner_orders"))
+
+
+def extra_topping_rules(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.extra_topping_rules(read_table(spark, root, "customer_orders"))
+
+
+def product_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.product_sequences(*read_tables(spark, root, "diner_sales", "menu"))
+
+
 # --------------------------------------------------------------------------- repaired tables
 
 def card_code_repair(spark: SparkSession, root: str) -> DataFrame:

@@ -118,6 +118,9 @@ def cancellation_risk(
     Columns: order_id, customer_id, runner_id, order_time,
     cancel_probability, cancelled (the label, NULL when the order has no
     delivery row), split ('train', 'holdout' or 'unlabelled').
+
+    Where the training orders are all cancelled, all delivered or missing,
+    every order gets the share of cancelled ones, smoothed by one of each kind.
     """
     features = order_features(customer_orders, runner_orders)
     features = _with_prior_history(features, "customer_id", "customer")
@@ -146,14 +149,23 @@ def cancellation_risk(
             ),
         ]
     )
-    model = pipeline.fit(features.where(F.col("split") == "train"))
-    scored = model.transform(features)
+    known, cancelled, trained, trained_cancelled = features.agg(
+        F.count("label"),
+        F.coalesce(F.sum("label"), F.lit(0.0)),
+        F.count(F.when(F.col("split") == "train", 1)),
+        F.coalesce(F.sum(F.when(F.col("split") == "train", F.col("label"))), F.lit(0.0)),
+    ).first()
+    if 0 < trained_cancelled < trained:
+        model = pipeline.fit(features.where(F.col("split") == "train"))
+        scored = model.transform(features).withColumn("__chance", vector_to_array("__probability")[1])
+    else:  # nothing tells cancelled orders from others
+        scored = features.withColumn("__chance", F.lit((cancelled + 1) / (known + 2)))
     return scored.select(
         "order_id",
         "customer_id",
         "runner_id",
         "order_time",
-        vector_to_array("__probability")[1].alias("cancel_probability"),
+        F.col("__chance").alias("cancel_probability"),
         F.col("cancelled").cast("int").alias("cancelled"),
         "split",
     )

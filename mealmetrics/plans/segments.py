@@ -57,12 +57,13 @@ def customer_segments(
     tol: float = 1e-6,
     seed: int = 7,
 ) -> DataFrame:
-    """Assign every diner customer (NULL included) to one of ``k`` segments.
+    """Assign every diner customer (NULL included) to one of ``k`` segments, fewer if fewer customers differ.
 
     Columns: customer_id, segment, items, total_spent, visit_days,
     recency_days, is_member.
     """
     features = cut_lineage(customer_features(sales, menu, members))
+    k = min(k, features.select(*FEATURES).distinct().limit(k).count())
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="__raw"),
@@ -77,7 +78,10 @@ def customer_segments(
             ),
         ]
     )
-    assigned = pipeline.fit(features).transform(features)
+    if k > 1:
+        assigned = pipeline.fit(features).transform(features)
+    else:  # all customers are alike, or there are none
+        assigned = features.withColumn("__cluster", F.lit(0))
     # Renumber clusters by mean spend; the lookup holds at most k rows.
     order = (
         assigned.groupBy("__cluster")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -62,3 +63,23 @@ def test_segments_cover_every_customer_and_order_by_spend(spark):
     heavy = {got[f"C{c:03d}"] for c in range(1, 10)}
     assert len(heavy) == 1
     assert heavy.pop() > max(got[f"C{c:03d}"] for c in range(10, 60))
+
+
+@pytest.mark.parametrize("orders", [0, 1, 40])
+def test_cancellation_risk_without_both_outcomes(spark, orders):
+    # made-up orders of one day, all delivered
+    noon = dt.datetime(2024, 1, 1, 12)
+    items = spark.createDataFrame([(i, i, 1, None, None, noon) for i in range(orders)], schemas.CUSTOMER_ORDERS)
+    runs = spark.createDataFrame([(i, 1, "null", "5km", "9 mins", None) for i in range(orders)], schemas.RUNNER_ORDERS)
+    got = [r.cancel_probability for r in risk.cancellation_risk(items, runs).collect()]
+    assert got == [1 / (orders + 2)] * orders
+
+
+@pytest.mark.parametrize("customers, expected", [(0, 0), (1, 1), (2, 2), (3, 3)])
+def test_fewer_customers_than_segments(spark, customers, expected):
+    rows = [(f"c{c}", dt.date(2024, 1, 1 + day), 1) for c in range(customers) for day in range(1 + 5 * c)]
+    sales = spark.createDataFrame(rows, schemas.DINER_SALES)
+    menu = spark.createDataFrame([(1, "ramen", 12)], schemas.MENU)
+    members = spark.createDataFrame([], schemas.MEMBERS)
+    got = segments.customer_segments(sales, menu, members).collect()
+    assert len(got) == customers and len({r.segment for r in got}) == expected
