@@ -137,8 +137,9 @@ class _Page(HTMLParser):
                 self.end_block()
             return
         inline = tag in ("a", "b", "i", "em", "strong")
-        marks = frozenset() if inline else self._marks(tag, attrs)
-        dropped = not inline and self._dropped(tag, attrs) or bool(marks) and tag not in BLOCKS
+        # names of inline elements tell nothing: highlighted code has a class for its comments
+        marks = self._marks(tag, attrs) if tag in BLOCKS else frozenset()
+        dropped = not inline and self._dropped(tag, attrs)
         if tag not in BLOCKS and not dropped:
             return
         if tag in BLOCKS:
@@ -260,6 +261,8 @@ def main_text(html: str | None) -> str:
             break
         around = around.parent
 
+    begun = False  # whether a part of the article came before, so that its short parts may follow
+
     def kept(element: _Element, text: str, linked: int) -> bool:
         below = element
         while element:
@@ -267,12 +270,18 @@ def main_text(html: str | None) -> str:
                 return True
             if element is best.parent and best.tag not in ("article", "main"):
                 if below is element or below.tag in PARAGRAPHS:
-                    return linked < len(text) / 4 and (below.tag in HEADINGS or len(text) > 80)
-                return below.score() >= best.score() / 5
+                    return linked < len(text) / 4 and (begun or below.tag in HEADINGS or len(text) > 80)
+                short = begun and below.tag == best.tag and below.linked < below.chars / 4
+                return short or below.score() >= best.score() / 5
             below, element = element, element.parent
         return False
 
-    return "\n".join(text for text, element, linked in blocks if kept(element, text, linked))
+    lines = []
+    for text, element, linked in blocks:
+        if kept(element, text, linked):
+            lines.append(text)
+            begun = True
+    return "\n".join(lines)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
