@@ -207,12 +207,11 @@ def test_an_article_inside_a_form_or_a_named_container_stays(html):
 
 def test_short_last_sections_and_marked_inline_text_stay():
     long = "A paragraph with a good deal to say, and a comma or two, on the matter at hand. " * 3
-    sections = "".join(f"<div><h2>Part {i}</h2><p>{long}</p></div>" for i in range(3))
-    links = "<div><a href='/a'>Elsewhere</a> <a href='/b'>More of that</a></div>"
+    first = f"<div><h2>First</h2>{f'<p>{long}</p>' * 3}</div>"
     code = "<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre>"
-    html = f"<body><div>Short words before</div>{sections}<div><h2>Last</h2><p>The end.</p>{code}</div>{links}</body>"
-    text = main_text(html)
-    assert text.startswith("Part 0") and text.endswith("Last\nThe end.\nx = 1 # one")
+    links = "<div><a href='/a'>Elsewhere</a> <a href='/b'>More of that</a></div>"
+    text = main_text(f"<body><div>Short words before</div>{first}<div><h2>Last</h2><p>The end.</p>{code}</div>{links}</body>")
+    assert text.startswith("First\n") and text.endswith("Last\nThe end.\nx = 1 # one")
 
 
 def test_pages_table(spark):
