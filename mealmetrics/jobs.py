@@ -29,6 +29,7 @@ from mealmetrics.plans import (
     repairs,
     report_runs,
     reporting_tables,
+    return_chance,
     risk,
     segments,
     visits,
@@ -315,6 +316,10 @@ def time_to_next_visit(spark: SparkSession, root: str) -> DataFrame:
     return visits.time_to_next_visit(read_table(spark, root, "diner_sales"))
 
 
+def customer_return_chance(spark: SparkSession, root: str) -> DataFrame:
+    return return_chance.customer_return_chance(read_table(spark, root, "diner_sales"))
+
+
 def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
     """Store one sketch of the customers of each day, and count those of every 30 days from these."""
     sketches = visits.store_daily_customers(read_table(spark, root, "diner_sales"), fresh_folder(spark, "daily_customers"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmetrics import jobs
-from mealmetrics.plans import patterns, visits
+from mealmetrics.plans import patterns, return_chance, visits
 from mealmetrics.plans.overlaps import overlapping_deliveries
 from mealmetrics.sources import schemas
 from mealmetrics.sources.tables import read_table
@@ -136,3 +136,19 @@ def test_product_sequences(spark):
     assert got == expected
     assert max(map(len, got)) > 2
     assert patterns.product_sequences(sales.limit(0), menu).count() == 0
+
+
+@pytest.mark.parametrize("day", [dt.date(2023, 6, 1), dt.date(2024, 9, 15)])
+def test_return_chance_on_held_out_days(spark, day):
+    sales = read_table(spark, data_dir("sf0.01"), "diner_sales")
+    days = visit_days(sales.collect())
+    got = return_chance.customer_return_chance(sales.where(F.col("order_date") <= F.lit(day))).collect()
+    latest = max(d for visited in days.values() for d in visited if d <= day)
+    assert len(got) == sum(visited[0] <= day for visited in days.values())
+    came = {r.customer_id: any(0 < (d - latest).days <= 30 for d in days[r.customer_id]) for r in got}
+    share = sum(came.values()) / len(came)
+    error = sum((r.return_chance - came[r.customer_id]) ** 2 for r in got)
+    assert error <= 0.75 * sum((share - c) ** 2 for c in came.values())
+    one = return_chance.customer_return_chance(sales.where("customer_id is not null and order_date is not null").limit(1))
+    assert [r.return_chance for r in one.collect()] == [0.5]
+    assert return_chance.customer_return_chance(sales.limit(0)).count() == 0
