@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from mealmetrics.llm import quality
+from mealmetrics.llm import contamination
 from mealmetrics.llm.contamination import contaminated_documents
 from mealmetrics.llm.decision_list import learn_rules
 from mealmetrics.llm.page_text import extract_pages, main_text
@@ -82,11 +83,14 @@ def test_disclosing_words_are_marked_far_from_the_address_too(spark):
     assert not any("quill" in r.text.lower() for r in sanitise(docs, found).collect())
 
 
+range_of_words = [f"t{i}" for i in range(25)]
+
+
 def letters(text):
     return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered(text))
 
 
-def test_benchmark_windows_in_documents(spark):
+def test_benchmark_windows_in_documents(spark, monkeypatch):
     rnd = random.Random(7)
     items = [(i, prose(rnd, rnd.randint(8, 40), 60)) for i in range(12)] + [(20, "w1 w2"), (21, "Zebra!"), (22, ""), (23, None)]
     rows = odd_rows()
@@ -111,10 +115,44 @@ def test_benchmark_windows_in_documents(spark):
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     got = contaminated_documents(table(spark, rows), benchmark).collect()
     assert Counter((r.doc_id, r.n_words, r.n_hit, ",".join(r["items"])) for r in got) == expected
+    monkeypatch.setattr(contamination, "WINDOWS_AT_ONCE", 50)
+    monkeypatch.setattr(contamination, "PLACES_AT_ONCE", 100)
+    assert sorted(map(str, contaminated_documents(table(spark, rows), benchmark).collect())) == sorted(map(str, got))
     assert contaminated_documents(table(spark, []), benchmark).collect() == []
     assert all(r.n_hit == 0 for r in contaminated_documents(table(spark, rows), benchmark.limit(0)).collect())
 
 
+def test_benchmark_words_close_together(spark):
+    rnd = random.Random(3)
+    items = [(i, " ".join(rnd.sample(range_of_words, rnd.randint(2, 9)))) for i in range(30)]
+    rows = [(doc, " ".join(rnd.choices(range_of_words, k=rnd.randint(0, 60)))) for doc in range(80)] + [(None, None)]
+    frequency = Counter(w for _, text in rows for w in letters(text))
+    expected = {}
+    for doc, text in rows:
+        own, near = letters(text), set()
+        for item, wanted in items:
+            # one window per item; of equally frequent words the operator may take either as the rarest
+            wanted = wanted.split(" ")
+            least = min(frequency[w] for w in wanted)
+            found = {
+                rarest: any(w == rarest and set(wanted) <= set(own[max(0, i - 9) : i + 10]) for i, w in enumerate(own))
+                for rarest in wanted if frequency[rarest] == least
+            }
+            if len(found) == 1 and True in found.values():
+                near.add(str(item))
+            elif len(found) > 1:
+                near.add(("either", str(item)))
+        expected[doc] = near
+    got = contaminated_documents(table(spark, rows), spark.createDataFrame(items, "item_id int, text string")).collect()
+    seen = 0
+    for r in got:
+        ties = {i[1] for i in expected[r.doc_id] if isinstance(i, tuple)}
+        sure = {i for i in expected[r.doc_id] if isinstance(i, str)}
+        assert {*r["items"], *r.near_items} - ties == sure
+        seen += len(r.near_items)
+    assert seen > 20
+
+
 def statistics(text):
     own = words(text)
     passages = [tuple(own[i : i + 8]) for i in range(len(own) - 7)]
