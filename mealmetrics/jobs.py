@@ -549,6 +549,14 @@ def stream_delivered_per_product(spark: SparkSession, root: str) -> DataFrame:
     return current_state(spark, f"{home}/sink", flows.DELIVERED_PER_PRODUCT_STATE)
 
 
+def stream_unpicked_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that no courier picked up within 45 minutes, so that the shift lead can step in."""
+    home = _stream_home(spark, "unpicked_orders", root)
+    updates = flows.order_pickup_updates(_source(spark, root, "customer_orders"), _source(spark, root, "runner_orders"))
+    run_upserts(updates, f"{home}/sink", f"{home}/checkpoint", ["order_id"], buckets=LARGE_STATE_BUCKETS)
+    return flows.unpicked_orders(current_state(spark, f"{home}/sink", flows.ORDER_PICKUP_STATE))
+
+
 # --------------------------------------------------------------------------- models
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:

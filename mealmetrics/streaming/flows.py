@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mealmetrics.functions.cleaning import is_cancelled, parse_pickup_time
 from mealmetrics.plans import delivery, loyalty
 
 # Schemas of the states the update sinks hold.
@@ -37,6 +38,15 @@ HOURLY_ORDER_STATE = T.StructType(
 DELIVERED_PER_PRODUCT_STATE = T.StructType(
     [T.StructField("pizza_name", T.StringType()), T.StructField("pizza_delivered", T.LongType())]
 )
+ORDER_PICKUP_STATE = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("ordered_at", T.TimestampNTZType()),
+        T.StructField("last_item_at", T.TimestampNTZType()),
+        T.StructField("first_pickup", T.TimestampNTZType()),
+        T.StructField("cancelled", T.BooleanType()),
+    ]
+)
 DELIVERED_ITEM = T.StructType(
     [T.StructField("order_id", T.LongType()), T.StructField("pizza_id", T.IntegerType())]
 )
@@ -124,6 +134,43 @@ def delivered_per_product_updates(delivered: DataFrame, pizza_names: DataFrame)
     )
 
 
+def order_pickup_updates(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Running order times, first pickup and cancellation per order, whichever table's rows arrive first.
+
+    Both tables feed one aggregation, so the state is one row per order and
+    not every row of a join's two sides.  Rows without an order number share a
+    state row, whose times still tell how far the orders have come.
+    """
+    no_time = F.lit(None).cast("timestamp_ntz")
+    ordered = customer_orders.select(
+        "order_id", "order_time", no_time.alias("pickup"), F.lit(False).alias("is_cancelled")
+    )
+    handled = runner_orders.select(
+        "order_id", no_time.alias("order_time"), parse_pickup_time().alias("pickup"), is_cancelled().alias("is_cancelled")
+    )
+    return ordered.union(handled).groupBy("order_id").agg(
+        F.min("order_time").alias("ordered_at"),
+        F.max("order_time").alias("last_item_at"),
+        F.min("pickup").alias("first_pickup"),
+        F.max("is_cancelled").alias("cancelled"),
+    )
+
+
+def unpicked_orders(state: DataFrame, max_minutes: int = 45) -> DataFrame:
+    """Orders that nobody picked up within ``max_minutes``, with their late pickup if there was one.
+
+    The clock is the latest order time seen.  Cancelled orders are not listed,
+    and a late row that shows a pickup in time takes its order off the list.
+    """
+    deadline = F.col("ordered_at") + F.make_dt_interval(mins=F.lit(max_minutes))
+    return state.where(
+        F.col("order_id").isNotNull()
+        & (deadline < state.select(F.max("last_item_at")).scalar())
+        & ~F.col("cancelled")
+        & (F.col("first_pickup").isNull() | (F.col("first_pickup") > deadline))
+    ).select("order_id", "ordered_at", "first_pickup")
+
+
 # Schemas of the append sinks.
 LEDGER_ROW = T.StructType(
     [
@@ -159,3 +206,16 @@ SELECT date_trunc('hour', order_time) AS window_start, COUNT(pizza_id) AS pizzas
        COUNT(DISTINCT order_id) AS orders
 FROM customer_orders WHERE order_time IS NOT NULL GROUP BY 1
 """
+STREAM_UNPICKED_ORDERS_SQL = delivery.CLEANED_TABLES_SQL + """,
+handled AS (
+    SELECT order_id, MIN(pickup_time) AS first_pickup, BOOL_OR(cancellation IS NOT NULL) AS cancelled
+    FROM deliveries GROUP BY order_id
+),
+ordered AS (SELECT order_id, MIN(order_time) AS ordered_at FROM customer_orders GROUP BY order_id)
+SELECT order_id, ordered_at, first_pickup
+FROM ordered LEFT JOIN handled USING (order_id)
+WHERE order_id IS NOT NULL
+  AND ordered_at + INTERVAL 45 MINUTE < (SELECT MAX(order_time) FROM customer_orders)
+  AND NOT COALESCE(cancelled, FALSE)
+  AND (first_pickup IS NULL OR first_pickup > ordered_at + INTERVAL 45 MINUTE)
+"""

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 import pytest
 
 from mealmetrics.plans import delivery, loyalty
+from mealmetrics.sources.schemas import CUSTOMER_ORDERS, RUNNER_ORDERS
 from mealmetrics.sources.tables import read_table
 from mealmetrics.streaming import flows
 from mealmetrics.streaming.io import appended_rows, current_state, run_append, run_upserts, stream_table
@@ -157,3 +159,41 @@ def test_hourly_volume_counts_late_rows(spark, root, scratch_dir):
         .collect()
     }
     assert {r.window_start: (r.pizzas, r.orders) for r in got.collect()} == exact
+
+
+def test_late_rows_take_orders_off_the_unpicked_list(spark, scratch_dir):
+    """Orders and deliveries are made up for the test."""
+    item_landing, delivery_landing = f"{scratch_dir}/items", f"{scratch_dir}/deliveries"
+
+    def noon(minute):
+        return datetime(2024, 5, 1, 12) + timedelta(minutes=minute)
+
+    def order(items):
+        rows = [(i, 1, 1, None, None, None if at is None else noon(at)) for i, at in items]
+        land(spark.createDataFrame(rows, CUSTOMER_ORDERS), item_landing, 1)
+
+    def deliver(deliveries):
+        rows = [(i, 7, pickup, "3km", "9 minutes", reason) for i, pickup, reason in deliveries]
+        land(spark.createDataFrame(rows, RUNNER_ORDERS), delivery_landing, 1)
+
+    def listed():
+        updates = flows.order_pickup_updates(
+            stream_table(spark, item_landing, "customer_orders", max_files_per_trigger=1),
+            stream_table(spark, delivery_landing, "runner_orders", max_files_per_trigger=1),
+        )
+        run_upserts(updates, f"{scratch_dir}/sink", f"{scratch_dir}/checkpoint", ["order_id"], buckets=4)
+        state = current_state(spark, f"{scratch_dir}/sink", flows.ORDER_PICKUP_STATE)
+        return {r.order_id: r.first_pickup for r in flows.unpicked_orders(state).collect()}
+
+    order([(1, 0), (2, 0), (3, 0), (4, 0), (5, 10), (6, None), (None, 30), (7, 5)])
+    deliver([(1, "2024-05-01 12:45:00", "NaN"), (2, "2024-05-01T12:45:01", None), (9, "null", None)])
+    assert listed() == {}  # the latest order came half an hour after the first
+    order([(8, 55)])
+    deliver([(3, "null", "Cancelled by customer"), (7, "2024-02-30 12:00:00", "")])
+    assert listed() == {2: noon(45) + timedelta(seconds=1), 4: None, 7: None}
+    # rows that arrive late: a pickup in time, an earlier item, and one without a number that moves the clock
+    deliver([(4, "2024-05-01 12:20:00", None)])
+    order([(5, 2), (None, 57)])
+    expected = {2: noon(45) + timedelta(seconds=1), 5: None, 7: None}
+    assert listed() == expected
+    assert listed() == expected
