@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate, compress
@@ -31,9 +31,9 @@ TERM = "term"
 NEAR_CHARS = 60
 #: Distinct texts in which a word must stand near an entity before it can disclose it.
 MIN_TEXTS = 3
-#: Share of an entity's information that a word may reveal before it is generalised, and before it is removed.
-GENERALISE_AT = 0.8
-REMOVE_AT = 0.95
+#: How probable a word may make an entity before it is generalised (one bit short of certainty), and before it is removed.
+GENERALISE_AT = 0.5
+REMOVE_AT = 0.9
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -84,10 +84,11 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 def _near(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[str, bytes]]:
     """(entity, word) for every word near an entity that is no part of one."""
     taken = sorted((a, b) for _, a, b in spans)
+    starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
     found = set()
     for kind, a, b in spans:
         begin, end = max(0, a - NEAR_CHARS), min(len(text), b + NEAR_CHARS)
-        close = [(x, y) for x, y in taken if x < end and y > begin] if len(taken) > 1 else taken
+        close = taken[bisect_right(ends, begin) : bisect_left(starts, end)]
         for m in _WORD.finditer(text, begin, end):
             x, y = m.span()
             whole = (x > begin or not x or not _WORD.match(text[x - 1])) and (
@@ -123,9 +124,10 @@ def _scan(docs: DataFrame) -> DataFrame:
 def _disclosing(scanned: DataFrame, docs: DataFrame) -> DataFrame:
     """``entity``, ``term`` and ``disclosure`` of the words that reveal too much.
 
-    The disclosure is the pointwise mutual information of word and entity as a
-    share of the entity's own information: one if the word never stands in a
-    document without standing near the entity.
+    The disclosure is how probable the word makes the entity: the share of the
+    word's documents in which it stands near the entity, however large the
+    corpus.  An entity in more than half of all documents holds less than one
+    bit of information, and no word discloses it.
     """
     near = scanned.select("text_crc", F.explode("near").alias("pair")).select("text_crc", "pair.*")
     together = write_table(
@@ -141,12 +143,12 @@ def _disclosing(scanned: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy("entity")
         .agg(F.count(F.lit(1)).alias("n_entity"))
     )
-    information = F.log(F.lit(max(scanned.count(), 1)) / F.col("n_entity"))
-    disclosure = 1 - F.log(F.col("n") / F.col("n_both")) / information
+    information = F.log2(F.lit(max(scanned.count(), 1)) / F.col("n_entity"))
+    disclosure = F.col("n_both") / F.col("n")
     return (
         together.join(entities, "entity")
         .join(term_counts(docs, together.select("term"), once_per_document=True), "term")
-        .where(information > 0)
+        .where(information >= 1)
         .select("entity", "term", disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= GENERALISE_AT)
     )

@@ -50,7 +50,7 @@ def roots(nodes, linked):
     return {n: find(n) for n in nodes}
 
 
-def test_every_pair_within_four_bits_is_linked(spark):
+def test_every_pair_within_four_bits_is_joined(spark):
     rnd = random.Random(5)
     found = {rnd.getrandbits(64) for _ in range(30)} | {0, (1 << 64) - 1, 1 << 63}
     for base in list(found):
@@ -59,8 +59,19 @@ def test_every_pair_within_four_bits_is_linked(spark):
     signed = lambda x: x - (1 << 64) if x >> 63 else x
     numbers = sorted(map(signed, found))
     got = linked_fingerprints(spark.createDataFrame([(x,) for x in numbers], "fingerprint bigint")).collect()
-    near = [(a, b) for i, a in enumerate(numbers) for b in numbers[i + 1 :] if ((a ^ b) % (1 << 64)).bit_count() <= 4]
-    assert {tuple(r) for r in got} == set(near)
+    near = {(a, b) for i, a in enumerate(numbers) for b in numbers[i + 1 :] if ((a ^ b) % (1 << 64)).bit_count() <= 4}
+    links = {tuple(r) for r in got}
+    assert links <= near
+    assert roots(numbers, lambda a, b: (min(a, b), max(a, b)) in links) == roots(numbers, lambda a, b: (min(a, b), max(a, b)) in near)
+
+
+def test_links_grow_with_a_group_and_not_with_its_pairs(spark):
+    # all within four bits of each other: two of 40 bits flipped
+    group = [(1 << a) | (1 << b) for a in range(40) for b in range(a)]
+    got = linked_fingerprints(spark.createDataFrame([(x,) for x in group], "fingerprint bigint")).distinct().collect()
+    assert len(got) < 50 * len(group)
+    found = components(spark.createDataFrame(got)).collect()
+    assert len(found) == len(group) and {r.root for r in found} == {min(group)}
 
 
 def test_components_of_chains_stars_and_rings(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -83,6 +84,14 @@ def test_disclosing_words_are_marked_far_from_the_address_too(spark):
     assert not any("quill" in r.text.lower() for r in sanitise(docs, found).collect())
 
 
+def test_many_addresses_in_one_text(spark):
+    # 40,000 invented addresses
+    text = " ".join(f"user{i} u{i}@mail.example" for i in range(40_000))
+    began = time.monotonic()
+    assert [len(r.spans) for r in personal_data(table(spark, [(1, text)])).collect()] == [40_000]
+    assert time.monotonic() - began < 40
+
+
 range_of_words = [f"t{i}" for i in range(25)]
 
 
