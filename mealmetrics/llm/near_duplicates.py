@@ -10,7 +10,7 @@ would be 2,081 rows for each document; these are 131.)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmetrics.llm.components import components
@@ -64,35 +64,17 @@ def _meeting_variant(a: Column, b: Column) -> Column:
 
 
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
-    """Links that join up all fingerprints at most ``MAX_DISTANCE`` bits apart, as ``a`` < ``b``.
-
-    Each variant's least fingerprint leads it.  Those close enough to their
-    leader are linked to it alone, since that joins them to each other too;
-    only the others are compared with all that emit the variant.  A large
-    group of near copies so gives links in proportion to its size, not all its
-    pairs.  A link may come more than once.
-    """
+    """Pairs of fingerprints at most ``MAX_DISTANCE`` bits apart, as ``a`` < ``b``; hardly any comes twice."""
     emitted = distinct.select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
-    bucket = Window.partitionBy("variant")
-    fingerprint, lead = F.col("fingerprint"), F.col("lead")
-    shared = write_table(
-        emitted.select("*", F.min("fingerprint").over(bucket).alias("lead"), F.max("fingerprint").over(bucket).alias("last"))
-        .where("lead < last")
-        .select("fingerprint", "variant", "lead", (F.bit_count(fingerprint.bitwiseXOR(lead)) <= MAX_DISTANCE).alias("led")),
-        fresh_folder(distinct.sparkSession, "shared_variants"),
-    )
-    x, y = F.col("l.fingerprint"), F.col("r.fingerprint")
-    others = shared.where("not led").alias("l").join(
-        shared.alias("r"),
+    left, right = emitted.alias("l"), emitted.alias("r")
+    a, b = F.col("l.fingerprint"), F.col("r.fingerprint")
+    return left.join(
+        right,
         (F.col("l.variant") == F.col("r.variant"))
-        & (F.col("r.led") | (x < y))
-        & (F.bit_count(x.bitwiseXOR(y)) <= MAX_DISTANCE)
-        & (F.col("l.variant") == _meeting_variant(F.least(x, y), F.greatest(x, y))),
-    )
-    return (
-        shared.where(F.col("led") & (lead < fingerprint)).select(lead.alias("a"), fingerprint.alias("b")).distinct()
-        .union(others.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")))
-    )
+        & (a < b)
+        & (F.bit_count(a.bitwiseXOR(b)) <= MAX_DISTANCE)
+        & (F.col("l.variant") == _meeting_variant(a, b)),
+    ).select(a.alias("a"), b.alias("b"))
 
 
 def near_duplicates(docs: DataFrame, words_in_shingle: int = 4) -> DataFrame:
