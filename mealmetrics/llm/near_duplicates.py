@@ -66,7 +66,8 @@ def _meeting_variant(a: Column, b: Column) -> Column:
 def linked_fingerprints(distinct: DataFrame) -> DataFrame:
     """Pairs of fingerprints at most ``MAX_DISTANCE`` bits apart, as ``a`` < ``b``; hardly any comes twice."""
     emitted = distinct.select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
-    left, right = emitted.alias("l"), emitted.alias("r")
+    # Spark takes the variants to be no more than the fingerprints and would broadcast them
+    left, right = emitted.alias("l"), emitted.alias("r").hint("merge")
     a, b = F.col("l.fingerprint"), F.col("r.fingerprint")
     return left.join(
         right,

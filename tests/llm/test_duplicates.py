@@ -63,6 +63,12 @@ def test_every_pair_within_four_bits_is_linked(spark):
     assert {tuple(r) for r in got} == set(near)
 
 
+def test_variants_are_never_broadcast(spark):
+    """They are 131 times as many as the fingerprints, so even those of a small table don't fit one process."""
+    plan = linked_fingerprints(spark.range(100).toDF("fingerprint"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_stars_and_rings(spark):
     rnd = random.Random(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 230)] + [(3, 4), (4, 5), (5, 3), (9, 9)]
