@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mealmetrics.functions.points import purchase_points
+from mealmetrics.operators.dealing import customer_days
 from mealmetrics.operators.joins import member_pairs, priced_purchases
 from mealmetrics.plans.loyalty import membership_flag, membership_ledger
 
@@ -214,7 +215,7 @@ def visit_streaks(sales: DataFrame) -> DataFrame:
     day minus its position is constant.  The window holds one row per
     distinct day of a customer, never the customer's raw rows.
     """
-    days = sales.where(F.col("order_date").isNotNull()).select("customer_id", "order_date").distinct()
+    days = customer_days(sales).where(F.col("order_date").isNotNull())
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
     runs = (
         days.withColumn("__island", F.date_sub(F.col("order_date"), position))

@@ -104,3 +104,15 @@ def test_window_check_detects_an_unpartitioned_window(spark):
 def test_no_window_runs_unpartitioned(spark, root, name):
     plan = plan_of(getattr(jobs, name)(spark, root))
     assert all(groups == 3 for groups in window_argument_groups(plan))
+
+
+def operators(plan: str) -> list[str]:
+    """Names of a plan's operators, from the first table read upward."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
+@pytest.mark.parametrize("name", ["visit_streaks"])
+def test_rows_are_dealt_to_tasks_before_they_are_grouped(spark, root, name):
+    """Else a task would hold the groups of a whole piece of a file, which are tens of millions."""
+    found = operators(plan_of(getattr(jobs, name)(spark, root)))
+    assert found.index("Exchange") < found.index("HashAggregate")
