@@ -2,7 +2,9 @@
 
 Each distinct array is resolved once, by joining its ids to the table, and
 matched back to the rows on its value.  Few distinct arrays are in use, however
-many rows there are.  Ids without a name keep their id as text.
+many rows there are.  They are stored first, so that Spark knows how few and leaves
+the rows where they are: shuffled by array, most would meet in one task.  Ids
+without a name keep their id as text.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmetrics.sources.storage import write_table
+from mealmetrics.workspace import fresh_folder
+
 
 def name_arrays(
     df: DataFrame, id_columns: Sequence[str], names: DataFrame, id_col: str, name_col: str
@@ -38,7 +43,7 @@ def name_arrays(
         )
         named = F.coalesce(F.transform("__labels", lambda s: s["n"]), F.array().cast("array<string>"))
         out = (
-            out.join(labels, on=F.col(c) == F.col("__ids"), how="left")
+            out.join(write_table(labels, fresh_folder(df.sparkSession, "named_arrays")), on=F.col(c) == F.col("__ids"), how="left")
             .withColumn(f"{c}_names", named)
             .drop("__ids", "__labels")
         )

@@ -8,8 +8,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealmetrics import jobs
+from mealmetrics.operators.lookup import name_arrays
 from tests.conftest import data_dir
 
 PLAIN_QUERIES = [
@@ -94,7 +96,6 @@ def window_argument_groups(plan: str) -> list[int]:
 
 def test_window_check_detects_an_unpartitioned_window(spark):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     plan = plan_of(spark.range(5).withColumn("r", F.row_number().over(Window.orderBy("id"))))
     assert window_argument_groups(plan) == [2]
@@ -116,3 +117,16 @@ def test_rows_are_dealt_to_tasks_before_they_are_grouped(spark, root, name):
     """Else a task would hold the groups of a whole piece of a file, which are tens of millions."""
     found = operators(plan_of(getattr(jobs, name)(spark, root)))
     assert found.index("Exchange") < found.index("HashAggregate")
+
+
+def test_naming_arrays_leaves_the_rows_where_they_are(spark):
+    """Nearly all rows share a few arrays, so tasks dealt by array would be very uneven."""
+    rows = spark.range(1000).select(F.array((F.col("id") % 2 + 1).cast("int")).alias("ids"), *[F.col("id").alias(f"c{i}") for i in range(3)])
+    names = spark.createDataFrame([(1, "Basil"), (2, "Olives")], "topping_id int, name string")
+    with_broadcasts_up_to = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")  # less than the rows, more than the arrays in use
+    try:
+        plan = plan_of(name_arrays(rows, ["ids"], names, "topping_id", "name"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcasts_up_to)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
