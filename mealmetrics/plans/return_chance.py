@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmetrics.operators.dealing import customer_days
+
 #: Days within which a customer comes back or not.
 HORIZON = 30
 #: Earlier days, each a horizon apart, whose outcome is known and learned from.
@@ -32,8 +34,8 @@ def customer_return_chance(sales: DataFrame) -> DataFrame:
     the last 120 days.  A group's chance is the share of such customers who came back,
     counted on six earlier days, and leans on the overall share where it is small.
 
-    One aggregation gives every customer's row for all of these days, so purchases
-    are shuffled once; the groups are a hundred or so at any size.
+    One aggregation gives every customer's row for all of these days, from distinct
+    dates alone; the groups are a hundred or so at any size.
     """
     known = sales.where("customer_id is not null and order_date is not null")
     latest = known.agg(F.max("order_date")).first()[0] or dt.date(1970, 1, 1)
@@ -51,7 +53,7 @@ def customer_return_chance(sales: DataFrame) -> DataFrame:
             )
         )
     customers = (
-        known.select("customer_id", "order_date").distinct().groupBy("customer_id").agg(F.array(*states).alias("states"))
+        customer_days(known).groupBy("customer_id").agg(F.array(*states).alias("states"))
         .select("customer_id", F.inline("states")).where("away is not null")
         .select("customer_id", "lesson", "returned", _group(F.col("away"), DAYS_AWAY).alias("away"), _group(F.col("visits"), VISITS).alias("visits"))
     )

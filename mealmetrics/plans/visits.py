@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mealmetrics.operators.dealing import customer_days
 from mealmetrics.operators.merge import merge_into_buckets, read_bucketed, store_bucketed
 
 
@@ -20,9 +21,7 @@ def time_to_next_visit(sales: DataFrame) -> DataFrame:
     A customer's window holds one row a day, and the curve one row for each
     length of a wait, so neither grows beyond the calendar.
     """
-    visits = (
-        sales.where("customer_id is not null and order_date is not null").select("customer_id", "order_date").distinct()
-    )
+    visits = customer_days(sales).where("customer_id is not null and order_date is not null")
     following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
     # open waits are counted by their first day, as their length depends on the latest day of all
     waits = (
