@@ -112,7 +112,7 @@ def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ["visit_streaks", "customer_return_chance", "visit_days", "member_points", "first_week_points"])
+@pytest.mark.parametrize("name", ["visit_streaks", "customer_return_chance", "visit_days", "member_points", "first_week_points", "favourite_products"])
 def test_rows_are_dealt_to_tasks_before_they_are_grouped(spark, root, name):
     """Else a task would hold the groups of a whole piece of a file, which are tens of millions."""
     found = operators(plan_of(getattr(jobs, name)(spark, root)))
