@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mealmetrics.operators.dealing import dealt, tasks_for
 from mealmetrics.workspace import cut_lineage
 
 #: Taken off the least share, so that rounding never loses a pattern that just reaches it.
@@ -59,7 +60,7 @@ def product_sequences(sales: DataFrame, menu: DataFrame, min_share: float = 0.1)
     """
     named = menu.where("product_name is not null").select("product_id", "product_name").distinct()
     bought = cut_lineage(
-        sales.where("customer_id is not null and order_date is not null")
+        dealt(sales.where("customer_id is not null and order_date is not null"), tasks_for(sales), "customer_id", "order_date")
         .join(named, "product_id").select("customer_id", "order_date", "product_name").distinct()
     )
     customers = bought.select("customer_id").distinct().count()
