@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from mealmetrics.functions.cleaning import is_cancelled, parse_pickup_time
 from mealmetrics.functions.measures import distance_km, is_whole_minutes
+from mealmetrics.sources.storage import write_table
+from mealmetrics.workspace import fresh_folder
 
 
 def _typed_alike(code: str) -> Column:
@@ -24,8 +26,10 @@ def card_code_repair(sales: DataFrame, members: DataFrame) -> DataFrame:
     members' own codes, unknown ones, and those like several members' codes.
     ``typed_id`` keeps the code as stored.  Repairing twice changes nothing more.
 
-    Members are reduced to one row for each way of typing before the join, so no
-    purchase is doubled, and the house account's rows can be split over tasks.
+    Members are reduced to one row for each way of typing, so no purchase is doubled.
+    Each code in use is looked up once and the mistyped ones are stored, so that Spark
+    knows how few they are and leaves the purchases where they are: shuffled by code,
+    those of the house account would meet in one task.
     """
     single = (
         members.where("customer_id is not null")
@@ -35,7 +39,12 @@ def card_code_repair(sales: DataFrame, members: DataFrame) -> DataFrame:
         .select("__alike", "__code")
     )
     # a member's own code is like itself, so where only one code is alike it stays as it is
-    return sales.join(single, _typed_alike("customer_id") == F.col("__alike"), "left").select(
+    typed = sales.select(F.col("customer_id").alias("__typed")).distinct()
+    mistyped = write_table(
+        typed.join(single, _typed_alike("__typed") == F.col("__alike")).where("__typed != __code").select("__typed", "__code"),
+        fresh_folder(sales.sparkSession, "mistyped_codes"),
+    )
+    return sales.join(mistyped, F.col("customer_id") == F.col("__typed"), "left").select(
         F.coalesce("__code", "customer_id").alias("customer_id"),
         "order_date",
         "product_id",
