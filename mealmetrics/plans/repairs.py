@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mealmetrics.functions.cleaning import is_cancelled, parse_pickup_time
 from mealmetrics.functions.measures import distance_km, is_whole_minutes
+from mealmetrics.operators.dealing import dealt, tasks_for
 from mealmetrics.sources.storage import write_table
 from mealmetrics.workspace import fresh_folder
 
@@ -53,7 +54,8 @@ def card_code_repair(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _known(rows: DataFrame, key: str) -> DataFrame:
-    return rows.where(f"{key} is not null").select(F.col(key).alias(f"__known_{key}")).distinct()
+    known = f"__known_{key}"
+    return dealt(rows.where(f"{key} is not null").select(F.col(key).alias(known)), tasks_for(rows), known).distinct()
 
 
 def checked_deliveries(runner_orders: DataFrame, customer_orders: DataFrame, runners: DataFrame) -> DataFrame:
