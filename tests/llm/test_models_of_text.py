@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from mealmetrics.llm import alignment
 from mealmetrics.llm.alignment import aligned_groups, link_statistics
 from mealmetrics.llm.language_model import score, train
 from mealmetrics.llm.lyndon import lyndon_groups, runs
@@ -86,6 +87,25 @@ def by_offsets(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[tu
     return sorted({*a_ends} & {*b_ends}), linked
 
 
+def test_aligned_words_are_remembered_within_bounds(monkeypatch):
+    """A word that every batch uses stays known while those used once go."""
+    monkeypatch.setattr(alignment, "CACHED_BYTES", 100_000)
+    align, learned = alignment.Aligner(tokenizer_json(), piece_model()), []
+    learn = align._learn
+    monkeypatch.setattr(align, "_learn", lambda words: (learned.extend(words), learn(words)))
+    for batch in range(40):
+        align(["usual " + " ".join(f"rare{batch}x{i}" for i in range(50)) + " usual"])
+        assert len(align.known) + len(align.earlier) < 500
+    assert learned.count("usual") == 1
+
+
+def test_batches_of_aligned_documents_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BATCHES_IN_TASK", 1)
+    docs = table(spark, [(i, f"some words {i}") for i in range(60)], partitions=6)
+    got = link_statistics(docs, tokenizer_json(), piece_model())
+    assert got.rdd.getNumPartitions() >= 6 and got.count() == 60
+
+
 def test_aligned_tokens(spark):
     odd = ["a  b", " a", "a\nb", "a;\r\nb {\r\n", "　x　y", "a\xa0b", "ﬁ①é", "a▁b", "a <s></s><|endoftext|>x",
            "x\x00y", "a \n b ", " ", "\n\n\na", "日本語 日本\n語", "it's  we're\n\n  x", "", None]
