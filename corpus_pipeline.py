@@ -11,7 +11,7 @@ a lost executor or a restart costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmetrics.llm.contamination import contaminated_documents
@@ -36,17 +36,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
     return cleaned.select(*[length if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
 
 
+#: A document's id, which may be null or repeated, and its text, as columns that are never null.
+IDENTITY = ["__no_id", "__id", "__hash"]
+
+
+def _identified(rows: DataFrame, text_hash: Column) -> DataFrame:
+    return rows.withColumns(
+        {"__no_id": F.col("doc_id").isNull(), "__id": F.coalesce("doc_id", F.lit(0)), "__hash": text_hash}
+    )
+
+
 def _having(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with those ``found`` by id and text, as ids may be null or repeated."""
-    keys = found.select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
-    return docs.withColumn("__text_hash", F.xxhash64("text")).join(keys, same, how)
+    """``docs``, with their ``IDENTITY``, joined with those ``found``."""
+    keys = _identified(found, F.col("text_hash")).select(*IDENTITY).distinct()
+    return _identified(docs, F.xxhash64("text")).join(keys, IDENTITY, how)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the smallest id of each group; a row repeated in full stays once."""
-    first = near_duplicates(docs, words_in_shingle=4).where("first")
-    return _having(docs, first, "left_semi").dropDuplicates(["doc_id", "__text_hash"]).select(*docs.columns)
+    # merged, as most documents are first: Spark's driver need not hold them, and one exchange of the texts serves both steps
+    first = near_duplicates(docs, words_in_shingle=4).where("first").hint("merge")
+    return _having(docs, first, "left_semi").dropDuplicates(IDENTITY).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 
 import corpus_pipeline
 from tests.llm.documents import prose
+from tests.test_plans import plan_of
 
 
 def test_stages_drop_what_they_should_and_keep_the_rest(spark, scratch_dir):
@@ -55,3 +57,12 @@ def test_documents_without_an_id_of_their_own_are_judged_by_their_text(spark, sc
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
     got = [tuple(r) for r in kept.collect()]
     assert sorted((doc or 0, text.lower()) for doc, text in got) == sorted([(0, one), (3, two), (4, three), (2, four)])
+
+
+def test_near_duplicates_are_dropped_with_one_exchange_of_the_texts_and_no_broadcast(spark):
+    rnd = random.Random(13)
+    docs = spark.createDataFrame([(i, prose(rnd, 30, 9_000)) for i in range(5)], "doc_id bigint, text string")
+    plan = plan_of(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))
+    assert "BroadcastHashJoin" not in plan
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert len([columns for columns in exchanged if re.search(r"\btext#", columns)]) == 1
