@@ -89,11 +89,14 @@ def merge_into_buckets(
     new_rows: DataFrame,
     label: str,
     buckets: int = DEFAULT_BUCKETS,
+    only_replaced: bool = False,
 ) -> DataFrame:
     """Delete rows whose key is in ``replaced_keys``, add ``new_rows``, rewrite touched buckets.
 
     ``replaced_keys`` holds the key columns (NULL is a key value);
-    ``new_rows`` has the table's columns.  The table may not exist yet.
+    ``new_rows`` has the table's columns.  ``only_replaced`` says that all their
+    keys are in ``replaced_keys`` too, so that they need not be computed an
+    extra time to find their buckets.  The table may not exist yet.
     Returns the table after the merge.
     """
     keys = _keys(key)
@@ -105,13 +108,10 @@ def merge_into_buckets(
         if staged_here:
             replaced = replaced_keys.select(*[F.col(k).alias(f"__replaced_{k}") for k in keys]).distinct()
             added = new_rows.withColumn(BUCKET, bucket_of(keys, buckets))
-            touched = sorted(
-                r[0]
-                for r in replaced.select(bucket_of([f"__replaced_{k}" for k in keys], buckets).alias(BUCKET))
-                .unionByName(added.select(BUCKET))
-                .distinct()
-                .collect()
-            )
+            changed = replaced.select(bucket_of([f"__replaced_{k}" for k in keys], buckets).alias(BUCKET))
+            if not only_replaced:
+                changed = changed.unionByName(added.select(BUCKET))
+            touched = sorted(r[0] for r in changed.distinct().collect())
             match = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"__replaced_{k}")) for k in keys])
             kept = (
                 _read_stored(spark, path, schema)

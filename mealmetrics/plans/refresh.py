@@ -95,4 +95,4 @@ def refresh_order_fact(
         delivery.clean_deliveries(only_changed(runner_orders)),
         pizza_names,
     )
-    return merge_into_buckets(spark, path, ORDER_FACT_KEY, changed, rebuilt, label, buckets)
+    return merge_into_buckets(spark, path, ORDER_FACT_KEY, changed, rebuilt, label, buckets, only_replaced=True)

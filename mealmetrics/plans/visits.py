@@ -79,7 +79,9 @@ def add_late_purchases(late_sales: DataFrame, path: str, label: str) -> DataFram
     merged = stored.unionByName(late).groupBy("order_date").agg(
         F.theta_union_agg("customers", F.lit(SKETCH_SIZE)).alias("customers")
     )
-    return merge_into_buckets(late.sparkSession, path, "order_date", days, merged, label, buckets=DAY_BUCKETS)
+    return merge_into_buckets(
+        late.sparkSession, path, "order_date", days, merged, label, buckets=DAY_BUCKETS, only_replaced=True
+    )
 
 
 def active_customers(sketches: DataFrame, first_day, last_day) -> int:

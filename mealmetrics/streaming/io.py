@@ -103,7 +103,7 @@ def run_upserts(
         if copied_here:
             batch.write.mode("overwrite").parquet(copy)
         rows = spark.read.schema(batch.schema).parquet(copy)
-        merge_into_buckets(spark, sink, keys, rows.select(*keys), rows, label, buckets)
+        merge_into_buckets(spark, sink, keys, rows.select(*keys), rows, label, buckets, only_replaced=True)
         if copied_here:
             remove_own_folder(spark, copy)
 

@@ -24,7 +24,7 @@ from mealmetrics.sources.storage import is_complete
 from mealmetrics.sources.tables import read_table
 from tests.conftest import data_dir
 from tests.helpers import assert_same_bag
-from tests.fixtures import diner_tables
+from tests.fixtures import delivery_tables, diner_tables
 
 
 def rows(df):
@@ -95,6 +95,29 @@ def test_merge_is_idempotent_per_label(spark, scratch_dir):
     )
 
 
+def test_refreshed_orders_are_computed_once(spark, scratch_dir, monkeypatch):
+    items, deliveries, names = delivery_tables(spark)
+    path, computed = f"{scratch_dir}/facts", spark.sparkContext.accumulator(0)
+    clean = delivery.clean_order_items(items), delivery.clean_deliveries(deliveries)
+    expected = refresh.store_order_fact(*clean, names, path, buckets=4).collect()
+    order_fact = delivery_reports.order_fact
+
+    def counted(*tables):
+        facts = order_fact(*tables)
+
+        def count(batches):
+            for batch in batches:
+                computed.add(batch.num_rows)
+                yield batch
+
+        return facts.mapInArrow(count, facts.schema)
+
+    monkeypatch.setattr(delivery_reports, "order_fact", counted)
+    out = refresh.refresh_order_fact(spark, path, items, deliveries, names, items, deliveries, "again", buckets=4)
+    assert_same_bag(out.collect(), expected)
+    assert computed.value == len(expected)
+
+
 @pytest.fixture(scope="module")
 def odd_root():
     root = data_dir("odd")
