@@ -106,6 +106,12 @@ def test_batches_of_aligned_documents_are_spread_over_tasks(spark, monkeypatch):
     assert got.rdd.getNumPartitions() >= 6 and got.count() == 60
 
 
+def test_link_counts_are_not_gathered_in_memory(spark):
+    """Lists of them fill a task's heap; as rows they can be sorted on disk."""
+    got = link_statistics(table(spark, [(1, "some words")]), tokenizer_json(), piece_model())
+    assert "collect_list" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_aligned_tokens(spark):
     odd = ["a  b", " a", "a\nb", "a;\r\nb {\r\n", "　x　y", "a\xa0b", "ﬁ①é", "a▁b", "a <s></s><|endoftext|>x",
            "x\x00y", "a \n b ", " ", "\n\n\na", "日本語 日本\n語", "it's  we're\n\n  x", "", None]
