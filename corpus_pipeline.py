@@ -61,7 +61,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that share no ten consecutive words with a benchmark item."""
-    leaks = contaminated_documents(docs, read(spark, root, "benchmark"), window=10).where("n_hit > 0")
+    found = contaminated_documents(docs, read(spark, root, "benchmark"), window=10).where("n_hit > 0")
+    # stored first, so that Spark knows how few these are and leaves the texts where they are
+    leaks = write_table(found.select("doc_id", "text_hash"), fresh_folder(spark, "benchmark_leaks"))
     return _having(docs, leaks, "left_anti").select(*docs.columns)
 
 

@@ -66,3 +66,16 @@ def test_near_duplicates_are_dropped_with_one_exchange_of_the_texts_and_no_broad
     assert "BroadcastHashJoin" not in plan
     exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
     assert len([columns for columns in exchanged if re.search(r"\btext#", columns)]) == 1
+
+
+def test_benchmark_leaks_are_dropped_without_an_exchange_of_the_texts(spark, scratch_dir):
+    rnd = random.Random(14)
+    spark.createDataFrame([(1, prose(rnd, 20, 9_000))], "item_id int, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, prose(rnd, 30, 9_000)) for i in range(5)], "doc_id bigint, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")  # as if there were many documents
+    try:
+        plan = plan_of(corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan)
+    assert not [columns for columns in exchanged if re.search(r"\btext#", columns)]
