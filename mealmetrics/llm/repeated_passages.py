@@ -143,12 +143,12 @@ class _Runs:
             shared, rests = zip(*front_coded(e[0] for e in entries))
             out["part"].append(part)
             out["shared"].append(bytes(shared))
-            out["rests"].append(b"".join(rests))
+            out["rests"].append(_packed(b"".join(rests)))
             out["sizes"].append(bytes(map(len, rests)))
-            out["before"].append(b"".join(e[1] for e in entries))
+            out["before"].append(_packed(b"".join(e[1] for e in entries)))
             out["before_sizes"].append(bytes(len(e[1]) for e in entries))
             out["n_owners"].append(np.array([len(e[2]) for e in entries], np.int32).tobytes())
-            out["owners"].append(np.array([o for e in entries for o in e[2]], np.int64).tobytes())
+            out["owners"].append(_packed(np.array([o for e in entries for o in e[2]], np.int64).T.tobytes()))
         self.owners.clear()
         return out
 
@@ -159,8 +159,17 @@ _RUN = (
 )
 
 
-def _pieces(data: bytes, sizes: bytes) -> Iterator[bytes]:
-    at = 0
+def _packed(data: bytes) -> bytes:
+    """Compressed for the exchange, as text packs much better by this than by Spark's fast codec."""
+    return pa.compress(data, codec="zstd", asbytes=True) if data else data
+
+
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True) if size else data
+
+
+def _pieces(packed: bytes, sizes: bytes) -> Iterator[bytes]:
+    data, at = _unpacked(packed, sum(sizes)), 0
     for size in sizes:
         yield data[at : at + size]
         at += size
@@ -200,7 +209,8 @@ def _merge(table: pa.Table) -> pa.Table:
     coded = [zip(r["shared"], _pieces(r["rests"], r["sizes"])) for r in runs]
     befores = [_pieces(r["before"], r["before_sizes"]) for r in runs]
     counts = [iter(np.frombuffer(r["n_owners"], np.int32).tolist()) for r in runs]
-    owners = [np.frombuffer(r["owners"], np.int64).reshape(-1, 3) for r in runs]
+    totals = [int(np.frombuffer(r["n_owners"], np.int32).sum()) for r in runs]
+    owners = [np.frombuffer(_unpacked(r["owners"], 24 * n), np.int64).reshape(3, n).T for r, n in zip(runs, totals)]
     used = [0] * len(runs)
     shared, suffixes, before, held = [], [], [], []
     for common, run, suffix in merged(coded):

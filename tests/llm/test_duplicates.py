@@ -12,7 +12,7 @@ import xxhash
 from mealmetrics.llm.components import components
 from mealmetrics.llm.line_duplicates import without_repeated_lines
 from mealmetrics.llm.near_duplicates import linked_fingerprints, near_duplicates
-from mealmetrics.llm.repeated_passages import without_repeated_passages
+from mealmetrics.llm.repeated_passages import FILTER_BITS, _Runs, without_repeated_passages
 from mealmetrics.llm.suffix_runs import common_prefix, front_coded, merged
 from tests.llm.documents import odd_rows, prose, table
 
@@ -157,6 +157,16 @@ def test_merged_runs_are_sorted_with_their_common_prefixes():
         assert all([s for _, r, s in got if r == i] == run for i, run in enumerate(runs))
 
 
+def test_passages_are_exchanged_compressed():
+    rnd = random.Random(6)
+    texts = [prose(rnd, 300).encode() for _ in range(60)]
+    runs = _Runs(b"\xff" * (FILTER_BITS // 8), parts=1)
+    runs({"doc_id": list(range(60)), "text": texts})
+    passages = sum(len(suffix) + len(before) for _, suffix, before in runs.owners)
+    packed = runs.rest()
+    assert 2 * sum(len(packed[c][0]) for c in ("rests", "before", "owners")) < passages
+
+
 def test_repeated_passages_go_to_the_byte(spark):
     rnd = random.Random(4)
     base = "".join(rnd.choice("abcdef ") for _ in range(3_000))
